@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column, functions as F
 
 _WS_EDGES = r"(?U)^\s+|\s+$"
@@ -24,9 +26,26 @@ def normalize_header_name(c) -> Column:
     return F.translate(t, "áéíóú", "aeiou")
 
 
+def _accent_table(first: int = 0x00C0, last: int = 0x024F) -> tuple[str, str]:
+    """Letters of the Latin blocks whose canonical decomposition is one base letter plus
+    combining marks, with that base letter (built from Unicode data, e.g. é -> e)."""
+    src, dst = [], []
+    for cp in range(first, last + 1):
+        ch = chr(cp)
+        base = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c))
+        if len(base) == 1 and base != ch:
+            src.append(ch)
+            dst.append(base)
+    return "".join(src), "".join(dst)
+
+
+_ACCENTED, _BASE = _accent_table()
+
+
 def fold_accents(c) -> Column:
-    """Remove combining marks after canonical decomposition (é -> e, ñ -> n)."""
-    return F.regexp_replace(F.normalize(_col(c), "NFD"), r"\p{M}+", "")
+    """Remove diacritics: precomposed Latin letters map to their base letter and
+    combining marks are dropped (é -> e, ñ -> n)."""
+    return F.regexp_replace(F.translate(_col(c), _ACCENTED, _BASE), r"\p{M}+", "")
 
 
 def normal_form(c) -> Column:

@@ -80,3 +80,24 @@ def line_buckets(file_col: str = "archivo", line_col: str = "linea",
                  bucket_size: int = DEFAULT_BUCKET) -> list[Column]:
     """Bucket key for rows ordered by (file, line): the file and the line's block."""
     return [F.col(file_col), F.floor(F.col(line_col) / F.lit(bucket_size))]
+
+
+def running_sum(df: DataFrame, partition_cols: Sequence[str], order_col: str, value_col: str, out_col: str,
+                bucket_size: int = DEFAULT_BUCKET, inclusive: bool = False) -> DataFrame:
+    """Sum of ``value_col`` over the earlier rows (or up to and including the row when
+    ``inclusive``) of each ``partition_cols`` group in ``order_col`` order, nulls ignored
+    and 0 when there is none. Computed in buckets like :func:`forward_fill`."""
+    parts = list(partition_cols)
+    bcol = "_rs_bucket"
+    staged = df.withColumn(bcol, F.floor(F.col(order_col) / F.lit(bucket_size)))
+    end = Window.currentRow if inclusive else -1
+    inside = Window.partitionBy(*parts, bcol).orderBy(order_col).rowsBetween(Window.unboundedPreceding, end)
+    local = staged.withColumn("_rs_in", F.sum(value_col).over(inside))
+    totals = staged.groupBy(*parts, bcol).agg(F.sum(value_col).alias("_rs_tot"))
+    before = Window.partitionBy(*parts).orderBy(bcol).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*parts, bcol, F.sum("_rs_tot").over(before).alias("_rs_carry"))
+    out = local.join(carry, [local[c].eqNullSafe(carry[c]) for c in parts + [bcol]], "left")
+    out = out.select(local["*"], carry["_rs_carry"])
+    zero = F.lit(0)
+    return out.withColumn(out_col, F.coalesce(F.col("_rs_in"), zero) + F.coalesce(F.col("_rs_carry"), zero)).drop(
+        bcol, "_rs_in", "_rs_carry")
