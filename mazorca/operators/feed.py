@@ -31,18 +31,24 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     )
 
 
+VERSION_ORDER = ["recibido", "fob_v", "peso_v", "pais", "id_periodo", "archivo", "id_pais", "peso", "fob"]
+CURRENT_COLUMNS = ["id_exportacion", "id_pais", "id_periodo", "peso", "fob", "archivo", "recibido",
+                   "pais", "peso_v", "fob_v"]
+
+
+def latest_versions(parsed: DataFrame) -> DataFrame:
+    """Reduce parsed rows (see :func:`parse_feed`) to the current version of each id.
+
+    The rule is a maximum, so it is associative and idempotent: merging batches in any
+    order, or merging a batch twice, gives the same result."""
+    best = parsed.groupBy("id_exportacion").agg(F.max(F.struct(*VERSION_ORDER)).alias("_w"))
+    return best.select("id_exportacion", "_w.*").select(*CURRENT_COLUMNS)
+
+
 def current_rows(feed: DataFrame) -> DataFrame:
     """One row per id_exportacion: its current version, with the parsed columns of
     :func:`parse_feed`."""
-    parsed = parse_feed(feed)
-    winner = F.max(F.struct(
-        F.col("recibido"), F.col("fob_v"), F.col("peso_v"), F.col("pais"), F.col("id_periodo"),
-        F.col("archivo"), F.col("id_pais"), F.col("peso"), F.col("fob"),
-    )).alias("_w")
-    best = parsed.groupBy("id_exportacion").agg(winner)
-    return best.select("id_exportacion", "_w.*").select(
-        "id_exportacion", "id_pais", "id_periodo", "peso", "fob", "archivo", "recibido",
-        "pais", "peso_v", "fob_v")
+    return latest_versions(parse_feed(feed))
 
 
 def with_period_month(df: DataFrame, periodos: DataFrame, how: str = "inner") -> DataFrame:

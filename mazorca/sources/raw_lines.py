@@ -44,11 +44,17 @@ def file_encodings(lines: DataFrame) -> DataFrame:
 
 
 def decode_line(contenido: Column, codificacion: Column) -> Column:
-    """Decode a line's bytes by its file's label, dropping a leading BOM and a final CR."""
+    """Decode a line's bytes by its file's label, dropping a leading BOM and a final CR.
+
+    Decoding never fails a job: invalid UTF-8 bytes become U+FFFD, and a UTF-16 line
+    with an odd byte count decodes its even prefix followed by U+FFFD."""
+    n = F.octet_length(contenido)
+    utf16 = F.when(n % 2 == 0, F.decode(contenido, "UTF-16LE")).otherwise(
+        F.concat(F.decode(F.substring(contenido, 1, n - 1), "UTF-16LE"), F.lit("\ufffd")))
     text = (
-        F.when(codificacion == UTF16LE, F.decode(contenido, "UTF-16LE"))
+        F.when(codificacion == UTF16LE, utf16)
         .when(codificacion == LATIN1, F.decode(contenido, "ISO-8859-1"))
-        .otherwise(F.decode(contenido, "UTF-8"))
+        .otherwise(contenido.cast("string"))
     )
     return strip_bom_cr(text)
 

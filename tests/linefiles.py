@@ -52,7 +52,7 @@ def decode_file(lines: list[bytes]) -> list[str]:
         except UnicodeDecodeError:
             enc = "latin-1"
     out = [x.decode(enc) for x in lines]
-    if out and out[0].startswith("﻿"):
+    if out and out[0].startswith("\ufeff"):
         out[0] = out[0][1:]
     return [x[:-1] if x.endswith("\r") else x for x in out]
 
@@ -121,7 +121,7 @@ def price_star_py(path: str):
     lines = []
     for name, raw in read_files(path).items():
         text = [x.decode("utf-8", errors="replace") for x in raw]
-        text = [x[1:] if x.startswith("﻿") else x for x in text]
+        text = [x[1:] if x.startswith("\ufeff") else x for x in text]
         text = [x[:-1] if x.endswith("\r") else x for x in text]
         cols = [norm(c) for c in text[0].split(";")]
         for line in text[1:]:
