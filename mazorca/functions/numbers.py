@@ -14,7 +14,10 @@ from pyspark.sql.types import DecimalType
 # Exact type for parsed amounts: 18 integer digits and 6 decimals.
 MONEY = DecimalType(24, 6)
 
-_WS_EDGES = r"(?U)^\s+|\s+$"
+# Unicode white space (the characters Python's str.strip removes), trimmed from both ends
+# with btrim, which avoids a regular expression per value.
+WHITESPACE = (" \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+              "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 _PLAIN_COMMA = r"^[0-9]+(,[0-9]+)?$"
 _PLAIN_DOT = r"^[0-9]+(\.[0-9]+)?$"
 
@@ -24,7 +27,7 @@ def _col(c) -> Column:
 
 
 def _trim_ws(c: Column) -> Column:
-    return F.regexp_replace(c, _WS_EDGES, "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def grouped_number(c, trim: bool = False) -> Column:
@@ -33,8 +36,8 @@ def grouped_number(c, trim: bool = False) -> Column:
     t = _col(c)
     if trim:
         t = _trim_ws(t)
-    t = F.regexp_replace(t, r"\.", "")
-    return F.when(t.rlike(_PLAIN_COMMA), F.regexp_replace(t, ",", ".").try_cast(MONEY))
+    t = F.translate(t, ",.", ".")
+    return F.when(t.rlike(_PLAIN_DOT), t.try_cast(MONEY))
 
 
 def comma_decimal(c) -> Column:
@@ -56,7 +59,7 @@ def dot_decimal(c) -> Column:
 
 def is_valid_measure(c) -> Column:
     """True when the trimmed text, with '.' deleted, is digits with an optional ',' part."""
-    t = F.regexp_replace(_trim_ws(_col(c)), r"\.", "")
+    t = F.translate(_trim_ws(_col(c)), ".", "")
     return F.coalesce(t.rlike(_PLAIN_COMMA), F.lit(False))
 
 

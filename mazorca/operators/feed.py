@@ -36,19 +36,26 @@ CURRENT_COLUMNS = ["id_exportacion", "id_pais", "id_periodo", "peso", "fob", "ar
                    "pais", "peso_v", "fob_v"]
 
 
-def latest_versions(parsed: DataFrame) -> DataFrame:
+def latest_versions(parsed: DataFrame, needed: list[str] | None = None) -> DataFrame:
     """Reduce parsed rows (see :func:`parse_feed`) to the current version of each id.
 
     The rule is a maximum, so it is associative and idempotent: merging batches in any
-    order, or merging a batch twice, gives the same result."""
-    best = parsed.groupBy("id_exportacion").agg(F.max(F.struct(*VERSION_ORDER)).alias("_w"))
-    return best.select("id_exportacion", "_w.*").select(*CURRENT_COLUMNS)
-
-
-def current_rows(feed: DataFrame) -> DataFrame:
+    order, or merging a batch twice, gives the same result. With ``needed``, only the
+    shortest prefix of the version order holding those columns is carried through the
+    aggregate (a prefix of a lexicographic maximum is the maximum of the prefixes)."""
+    order = VERSION_ORDER
+    if needed is not None:
+        last = max(VERSION_ORDER.index(c) for c in needed if c in VERSION_ORDER)
+        order = VERSION_ORDER[:max(last, 2) + 1]
+    best = parsed.groupBy("id_exportacion").agg(F.max(F.struct(*order)).alias("_w"))
+    cols = [c for c in CURRENT_COLUMNS if c == "id_exportacion" or c in order]
+    return best.select("id_exportacion", "_w.*").select(*cols)
+
+
+def current_rows(feed: DataFrame, needed: list[str] | None = None) -> DataFrame:
     """One row per id_exportacion: its current version, with the parsed columns of
-    :func:`parse_feed`."""
-    return latest_versions(parse_feed(feed))
+    :func:`parse_feed` (only those up to ``needed`` when given)."""
+    return latest_versions(parse_feed(feed), needed)
 
 
 def with_period_month(df: DataFrame, periodos: DataFrame, how: str = "inner") -> DataFrame:

@@ -19,6 +19,9 @@ from mazorca.plans.common import source
 
 D = "double"
 
+# Columns of the current version most queries need: country, period and the measures.
+KEYS = ["pais", "id_periodo", "fob_v", "peso_v"]
+
 
 def _ratio(num, den):
     """num / den in DOUBLE, null when den is null or 0."""
@@ -34,7 +37,7 @@ def _growth(cur, prev):
 # ---------------------------------------------------------------- rankings and shares
 
 def top_destinations_of(paises: DataFrame, feed: DataFrame, k: int = 10) -> DataFrame:
-    cur = current_rows(feed)
+    cur = current_rows(feed, KEYS)
     per = cur.groupBy("pais").agg(F.sum("peso_v").alias("peso_s"), F.sum("fob_v").alias("fob_s"))
     everything = Window.partitionBy()
     per = per.withColumn("_total", F.sum("fob_s").over(everything))
@@ -49,7 +52,7 @@ def top_destinations_of(paises: DataFrame, feed: DataFrame, k: int = 10) -> Data
 
 
 def pareto_destinations_of(feed: DataFrame, threshold: float = 0.8) -> DataFrame:
-    cur = current_rows(feed)
+    cur = current_rows(feed, KEYS)
     per = cur.groupBy("pais").agg(F.sum("fob_v").alias("fob_s"))
     order = Window.orderBy(F.col("fob_s").desc(), F.col("pais").asc())
     per = (per.withColumn("_total", F.sum("fob_s").over(Window.partitionBy()))
@@ -62,7 +65,7 @@ def pareto_destinations_of(feed: DataFrame, threshold: float = 0.8) -> DataFrame
 
 
 def top_destination_per_month_of(periodos: DataFrame, feed: DataFrame) -> DataFrame:
-    m = monthly_country_totals(current_rows(feed), periodos)
+    m = monthly_country_totals(current_rows(feed, KEYS), periodos)
     w = Window.partitionBy("mes_idx")
     m = m.withColumn("_mes_s", F.sum("fob_s").over(w)).withColumn(
         "_rn", F.row_number().over(w.orderBy(F.col("fob_s").desc(), F.col("pais").asc())))
@@ -72,7 +75,7 @@ def top_destination_per_month_of(periodos: DataFrame, feed: DataFrame) -> DataFr
 
 
 def country_rank_movers_of(periodos: DataFrame, feed: DataFrame) -> DataFrame:
-    m = with_period_month(current_rows(feed), periodos).filter(F.col("mes").isNotNull())
+    m = with_period_month(current_rows(feed, KEYS), periodos).filter(F.col("mes").isNotNull())
     y = m.groupBy("pais", "anio").agg(F.sum("fob_v").alias("fob_s"))
     y = y.withColumn("rango", F.row_number().over(
         Window.partitionBy("anio").orderBy(F.col("fob_s").desc(), F.col("pais").asc())).cast("int"))
@@ -84,7 +87,7 @@ def country_rank_movers_of(periodos: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def destination_concentration_of(periodos: DataFrame, feed: DataFrame) -> DataFrame:
-    m = monthly_country_totals(current_rows(feed), periodos)
+    m = monthly_country_totals(current_rows(feed, KEYS), periodos)
     w = Window.partitionBy("mes_idx")
     m = m.withColumn("_mes_s", F.sum("fob_s").over(w))
     m = m.withColumn("_share", _ratio("fob_s", "_mes_s")).withColumn(
@@ -103,7 +106,7 @@ def destination_concentration_of(periodos: DataFrame, feed: DataFrame) -> DataFr
 # ---------------------------------------------------------------- trends over time
 
 def monthly_export_trend_of(periodos: DataFrame, feed: DataFrame) -> DataFrame:
-    m = monthly_country_totals(current_rows(feed), periodos)
+    m = monthly_country_totals(current_rows(feed, KEYS), periodos)
     t = m.groupBy("mes_inicio", "mes_idx").agg(F.sum("peso_s").alias("peso_s"), F.sum("fob_s").alias("fob_s"))
     over = Window.orderBy("mes_idx")
     t = (t.withColumn("_prev", F.first("fob_s").over(over.rangeBetween(-1, -1)))
@@ -114,7 +117,7 @@ def monthly_export_trend_of(periodos: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def country_yoy_growth_of(periodos: DataFrame, feed: DataFrame) -> DataFrame:
-    m = with_period_month(current_rows(feed), periodos).filter(F.col("mes").isNotNull())
+    m = with_period_month(current_rows(feed, KEYS), periodos).filter(F.col("mes").isNotNull())
     y = m.groupBy("pais", "anio").agg(F.sum("fob_v").alias("fob_s"), F.sum("peso_v").alias("peso_s"))
     prev = Window.partitionBy("pais").orderBy("anio").rangeBetween(-1, -1)
     y = y.withColumn("_prev", F.first("fob_s").over(prev))
@@ -124,7 +127,7 @@ def country_yoy_growth_of(periodos: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def country_unit_value_of(periodos: DataFrame, feed: DataFrame) -> DataFrame:
-    m = with_period_month(current_rows(feed), periodos).filter(F.col("mes").isNotNull())
+    m = with_period_month(current_rows(feed, KEYS), periodos).filter(F.col("mes").isNotNull())
     y = m.groupBy("pais", "anio").agg(
         F.sum("peso_v").alias("peso_s"), F.sum("fob_v").alias("fob_s"),
         F.count(F.when(F.col("peso_v") == 0, 1)).alias("filas_sin_peso"),
@@ -136,7 +139,7 @@ def country_unit_value_of(periodos: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def cumulative_ytd_exports_of(periodos: DataFrame, feed: DataFrame) -> DataFrame:
-    m = monthly_country_totals(current_rows(feed), periodos)
+    m = monthly_country_totals(current_rows(feed, KEYS), periodos)
     run = Window.partitionBy("pais", "anio").orderBy("mes").rowsBetween(Window.unboundedPreceding, 0)
     return m.select(F.col("pais").alias("id_pais"), "anio", "mes",
                     F.col("fob_s").cast(D).alias("fob_mes"), F.col("peso_s").cast(D).alias("peso_mes"),
@@ -145,7 +148,7 @@ def cumulative_ytd_exports_of(periodos: DataFrame, feed: DataFrame) -> DataFrame
 
 
 def rolling_three_month_exports_of(periodos: DataFrame, feed: DataFrame) -> DataFrame:
-    m = monthly_country_totals(current_rows(feed), periodos)
+    m = monthly_country_totals(current_rows(feed, KEYS), periodos)
     frame = Window.partitionBy("pais").orderBy("mes_idx").rangeBetween(-2, 0)
     return m.select(F.col("pais").alias("id_pais"), "mes_inicio", F.col("fob_s").cast(D).alias("fob_mes"),
                     F.sum("fob_s").over(frame).cast(D).alias("fob_3m"),
@@ -153,7 +156,7 @@ def rolling_three_month_exports_of(periodos: DataFrame, feed: DataFrame) -> Data
 
 
 def month_of_year_seasonality_of(periodos: DataFrame, feed: DataFrame) -> DataFrame:
-    m = monthly_country_totals(current_rows(feed), periodos)
+    m = monthly_country_totals(current_rows(feed, KEYS), periodos)
     per_month = m.groupBy("anio", "mes").agg(F.sum("fob_s").alias("f"))
     s = per_month.groupBy("mes").agg(F.count(F.lit(1)).alias("anios"), F.sum("f").alias("_sum"))
     s = s.withColumn("fob_medio", F.col("_sum").cast(D) / F.col("anios"))
@@ -163,7 +166,7 @@ def month_of_year_seasonality_of(periodos: DataFrame, feed: DataFrame) -> DataFr
 
 
 def country_month_pivot_of(periodos: DataFrame, feed: DataFrame) -> DataFrame:
-    m = with_period_month(current_rows(feed), periodos).filter(F.col("mes").isNotNull())
+    m = with_period_month(current_rows(feed, KEYS), periodos).filter(F.col("mes").isNotNull())
     wide = m.groupBy("pais", "anio").pivot("mes", list(range(1, 13))).agg(F.sum("fob_v"))
     months = [F.col(str(i)).cast(D).alias(f"m{i:02d}") for i in range(1, 13)]
     total = None
@@ -174,7 +177,7 @@ def country_month_pivot_of(periodos: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def export_rollup_year_month_country_of(periodos: DataFrame, feed: DataFrame) -> DataFrame:
-    m = with_period_month(current_rows(feed), periodos).filter(F.col("mes").isNotNull())
+    m = with_period_month(current_rows(feed, KEYS), periodos).filter(F.col("mes").isNotNull())
     r = m.rollup("anio", "mes", "pais").agg(
         F.sum("fob_v").alias("fob_s"), F.sum("peso_v").alias("peso_s"), F.count(F.lit(1)).alias("filas"),
         F.grouping_id().alias("_gid"))
@@ -186,7 +189,7 @@ def export_rollup_year_month_country_of(periodos: DataFrame, feed: DataFrame) ->
 
 def export_anomaly_flags_of(periodos: DataFrame, feed: DataFrame, min_months: int = 12,
                             threshold: float = 3.5) -> DataFrame:
-    m = monthly_country_totals(current_rows(feed), periodos).withColumn("x", F.col("fob_s").cast(D))
+    m = monthly_country_totals(current_rows(feed, KEYS), periodos).withColumn("x", F.col("fob_s").cast(D))
     med = m.groupBy("pais").agg(F.count(F.lit(1)).alias("_n"), F.percentile("x", 0.5).alias("mediana"))
     med = med.filter(F.col("_n") >= min_months)
     j = m.join(med, "pais").withColumn("_dev", F.abs(F.col("x") - F.col("mediana")))
@@ -201,7 +204,7 @@ def export_anomaly_flags_of(periodos: DataFrame, feed: DataFrame, min_months: in
 # ---------------------------------------------------------------- destinations over time
 
 def _active_months(periodos: DataFrame, feed: DataFrame, drop_null_country: bool = False) -> DataFrame:
-    cur = current_rows(feed)
+    cur = current_rows(feed, KEYS + ["id_pais"] if drop_null_country else KEYS)
     if drop_null_country:
         cur = cur.filter(F.col("id_pais").isNotNull())
     m = monthly_country_totals(cur, periodos)
@@ -243,7 +246,7 @@ def first_last_export_by_country_of(paises: DataFrame, periodos: DataFrame, feed
 
 
 def inactive_destinations_of(paises: DataFrame, periodos: DataFrame, feed: DataFrame, months: int = 12) -> DataFrame:
-    m = with_period_month(current_rows(feed), periodos).filter(F.col("mes").isNotNull())
+    m = with_period_month(current_rows(feed, KEYS + ["id_pais"]), periodos).filter(F.col("mes").isNotNull())
     last = m.groupBy("id_pais").agg(F.max("mes_idx").alias("_last"))
     # The newest month of the data, carried on the one-row-per-country aggregate.
     last = last.withColumn("_newest", F.max("_last").over(Window.partitionBy()))
@@ -371,7 +374,7 @@ def approx_distinct_destinations_of(feed: DataFrame, rsd: float = 0.01) -> DataF
 
 
 def approx_fob_quantiles_of(feed: DataFrame, accuracy: int = 10000) -> DataFrame:
-    cur = current_rows(feed).withColumn("x", F.col("fob_v").cast(D))
+    cur = current_rows(feed, KEYS).withColumn("x", F.col("fob_v").cast(D))
     q = cur.groupBy("pais").agg(F.percentile_approx("x", [0.5, 0.9, 0.99], accuracy).alias("_q"))
     return q.select(F.col("pais").alias("id_pais"), F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99"))
