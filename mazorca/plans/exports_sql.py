@@ -121,7 +121,8 @@ FROM mc GROUP BY pais, anio"""
 
 EXPORT_ROLLUP_YEAR_MONTH_COUNTRY_SQL = "WITH " + CURRENT_MONTHLY_SQL + """,
 l0 AS (SELECT anio, mes, pais, sum(fob_s) AS f, sum(peso_s) AS p, sum(filas) AS n FROM mc GROUP BY ALL)
-SELECT 0 AS nivel, anio, mes, pais AS id_pais, CAST(f AS DOUBLE), CAST(p AS DOUBLE), CAST(n AS BIGINT) FROM l0
+SELECT 0 AS nivel, anio, mes, pais AS id_pais, CAST(f AS DOUBLE) AS fob_total, CAST(p AS DOUBLE) AS peso_total,
+  CAST(n AS BIGINT) AS filas FROM l0
 UNION ALL SELECT 1, anio, mes, NULL, CAST(sum(f) AS DOUBLE), CAST(sum(p) AS DOUBLE), CAST(sum(n) AS BIGINT) FROM l0 GROUP BY anio, mes
 UNION ALL SELECT 2, anio, NULL, NULL, CAST(sum(f) AS DOUBLE), CAST(sum(p) AS DOUBLE), CAST(sum(n) AS BIGINT) FROM l0 GROUP BY anio
 UNION ALL SELECT 3, NULL, NULL, NULL, CAST(sum(f) AS DOUBLE), CAST(sum(p) AS DOUBLE), CAST(sum(n) AS BIGINT) FROM l0"""
@@ -242,5 +243,6 @@ SELECT pais AS id_pais, id_periodo, CAST(sum(fob_v) AS DOUBLE) AS fob_total, CAS
 
 STREAM_EXPORT_DEDUP_SQL = """
 SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id_exportacion
-  ORDER BY recibido ASC, archivo ASC NULLS FIRST, peso ASC NULLS FIRST, fob ASC NULLS FIRST) AS rn
+  ORDER BY recibido ASC, archivo ASC NULLS FIRST, peso ASC NULLS FIRST, fob ASC NULLS FIRST,
+    id_pais ASC NULLS FIRST, id_periodo ASC NULLS FIRST) AS rn
   FROM exportaciones_pais) WHERE rn = 1"""
