@@ -14,7 +14,7 @@ using :class:`~mazorca.operators.batches.BatchLog`.
 
 Optionally a merge also maintains totals per (country, period): each replaced version
 is subtracted and each winning version added, so the totals follow corrections without
-rereading the state.
+being summed again over the whole state.
 """
 
 from __future__ import annotations
