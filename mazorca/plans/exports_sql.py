@@ -246,3 +246,26 @@ SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id_exporta
   ORDER BY recibido ASC, archivo ASC NULLS FIRST, peso ASC NULLS FIRST, fob ASC NULLS FIRST,
     id_pais ASC NULLS FIRST, id_periodo ASC NULLS FIRST) AS rn
   FROM exportaciones_pais) WHERE rn = 1"""
+
+EXPORT_ANOMALY_FLAGS_SQL = "WITH " + CURRENT_MONTHLY_SQL + """,
+xs AS (SELECT pais, anio, mes, CAST(fob_s AS DOUBLE) AS x FROM mc),
+med AS (SELECT pais, median(x) AS mediana FROM xs GROUP BY pais HAVING count(*) >= 12),
+dev AS (SELECT xs.*, med.mediana, abs(xs.x - med.mediana) AS d FROM xs JOIN med USING (pais)),
+mad AS (SELECT pais, median(d) AS mad FROM dev GROUP BY pais),
+z AS (SELECT dev.*, mad.mad, (x - mediana) / (1.4826 * mad.mad) AS z FROM dev JOIN mad USING (pais) WHERE mad.mad > 0)
+SELECT pais AS id_pais, CAST(anio AS INT) AS anio, CAST(mes AS INT) AS mes, x AS fob_mes, mediana, mad, z
+FROM z WHERE abs(z) > 3.5"""
+
+# Every feed row counts, copies included; a row's watermark is the latest arrival strictly
+# before its own, minus 180 days.
+STREAM_PERIOD_TOTALS_WITH_WATERMARK_SQL = "WITH " + PARSED_EXPORTS_SQL + f""",
+per AS (SELECT id_periodo AS pid, make_date(CAST(anio AS INT), {_MONTH.format(m='mes')}, 1) AS mes_inicio
+        FROM periodos WHERE {_MONTH.format(m='mes')} > 0 AND anio BETWEEN 1 AND 9999),
+times AS (SELECT recibido, lag(recibido) OVER (ORDER BY recibido) AS prev
+          FROM (SELECT DISTINCT recibido FROM exportaciones_pais)),
+r AS (SELECT p.mes_inicio, x.fob_v,
+        coalesce(CAST(p.mes_inicio AS TIMESTAMP) < t.prev - INTERVAL 180 DAY, false) AS late
+      FROM parsed x JOIN per p ON x.id_periodo = p.pid JOIN times t ON x.recibido = t.recibido)
+SELECT mes_inicio, count(*) FILTER (WHERE NOT late) AS aceptadas, count(*) FILTER (WHERE late) AS descartadas,
+  CAST(coalesce(sum(fob_v) FILTER (WHERE NOT late), 0) AS DOUBLE) AS fob_aceptado
+FROM r GROUP BY mes_inicio"""

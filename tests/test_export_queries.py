@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from mazorca.plans import country_star, exports, exports_sql
+from mazorca.streaming import feeds
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -36,6 +37,9 @@ CASES = [
     ("approx_heavy_hitter_destinations", exports.approx_heavy_hitter_destinations,
      exports_sql.APPROX_HEAVY_HITTER_DESTINATIONS_SQL),
     ("country_export_star", country_star.country_export_star, exports_sql.COUNTRY_EXPORT_STAR_SQL),
+    ("export_anomaly_flags", exports.export_anomaly_flags, exports_sql.EXPORT_ANOMALY_FLAGS_SQL),
+    ("stream_period_totals_with_watermark", feeds.stream_period_totals_with_watermark,
+     exports_sql.STREAM_PERIOD_TOTALS_WITH_WATERMARK_SQL),
 ]
 
 
