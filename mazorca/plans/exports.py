@@ -21,6 +21,8 @@ D = "double"
 
 # Columns of the current version most queries need: country, period and the measures.
 KEYS = ["pais", "id_periodo", "fob_v", "peso_v"]
+# The same without the period, for queries over whole countries.
+COUNTRY_KEYS = ["pais", "fob_v", "peso_v"]
 
 
 def _ratio(num, den):
@@ -37,7 +39,7 @@ def _growth(cur, prev):
 # ---------------------------------------------------------------- rankings and shares
 
 def top_destinations_of(paises: DataFrame, feed: DataFrame, k: int = 10) -> DataFrame:
-    cur = current_rows(feed, KEYS)
+    cur = current_rows(feed, COUNTRY_KEYS)
     per = cur.groupBy("pais").agg(F.sum("peso_v").alias("peso_s"), F.sum("fob_v").alias("fob_s"))
     everything = Window.partitionBy()
     per = per.withColumn("_total", F.sum("fob_s").over(everything))
@@ -52,7 +54,7 @@ def top_destinations_of(paises: DataFrame, feed: DataFrame, k: int = 10) -> Data
 
 
 def pareto_destinations_of(feed: DataFrame, threshold: float = 0.8) -> DataFrame:
-    cur = current_rows(feed, KEYS)
+    cur = current_rows(feed, COUNTRY_KEYS)
     per = cur.groupBy("pais").agg(F.sum("fob_v").alias("fob_s"))
     order = Window.orderBy(F.col("fob_s").desc(), F.col("pais").asc())
     per = (per.withColumn("_total", F.sum("fob_s").over(Window.partitionBy()))
@@ -374,7 +376,7 @@ def approx_distinct_destinations_of(feed: DataFrame, rsd: float = 0.01) -> DataF
 
 
 def approx_fob_quantiles_of(feed: DataFrame, accuracy: int = 10000) -> DataFrame:
-    cur = current_rows(feed, KEYS).withColumn("x", F.col("fob_v").cast(D))
+    cur = current_rows(feed, COUNTRY_KEYS).withColumn("x", F.col("fob_v").cast(D))
     q = cur.groupBy("pais").agg(F.percentile_approx("x", [0.5, 0.9, 0.99], accuracy).alias("_q"))
     return q.select(F.col("pais").alias("id_pais"), F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99"))
