@@ -368,6 +368,39 @@ def export_totals_as_known_of(feed: DataFrame) -> DataFrame:
         F.col("peso_s").cast(D).alias("peso_total"), F.col("filas").cast("long"))
 
 
+
+def export_revision_impact_of(feed: DataFrame) -> DataFrame:
+    """Per delivery file, the ids it delivered again and how much it moved them.
+
+    The version an arrival brings for an id is its winning row at that ``recibido`` (the
+    same rule as the current version). Every arrival after an id's first replaces the
+    version before it; that re-delivery is counted for the file of the winning row.
+    ``corregidas`` are re-deliveries whose FOB, weight, country or period differ from the
+    replaced version. The ordering window is per id and runs over one row per arrival."""
+    parsed = parse_feed(feed)
+    per_arrival = parsed.groupBy("id_exportacion", "recibido").agg(
+        F.max(F.struct("fob_v", "peso_v", "pais", "id_periodo", "archivo", "id_pais", "peso", "fob")).alias("_w"))
+    v = per_arrival.select("id_exportacion", "recibido", "_w.fob_v", "_w.peso_v", "_w.pais", "_w.id_periodo",
+                           "_w.archivo")
+    prev = Window.partitionBy("id_exportacion").orderBy("recibido")
+    cols = ["fob_v", "peso_v", "pais", "id_periodo"]
+    v = v.select("*", *[F.lag(c).over(prev).alias(f"_prev_{c}") for c in cols],
+                 F.lag("recibido").over(prev).alias("_prev_t"))
+    r = v.filter(F.col("_prev_t").isNotNull())
+    changed = None
+    for c in cols:
+        d = ~F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
+        changed = d if changed is None else changed | d
+    g = r.groupBy("archivo").agg(
+        F.count(F.lit(1)).alias("reentregas"), F.count(F.when(changed, 1)).alias("corregidas"),
+        F.count(F.when(~F.col("pais").eqNullSafe(F.col("_prev_pais")), 1)).alias("cambios_pais"),
+        F.count(F.when(~F.col("id_periodo").eqNullSafe(F.col("_prev_id_periodo")), 1)).alias("cambios_periodo"),
+        F.sum("_prev_fob_v").alias("_antes"), F.sum("fob_v").alias("_despues"))
+    return g.select("archivo", F.col("reentregas").cast("long"), F.col("corregidas").cast("long"),
+                    F.col("cambios_pais").cast("long"), F.col("cambios_periodo").cast("long"),
+                    F.col("_antes").cast(D).alias("fob_anterior"), F.col("_despues").cast(D).alias("fob_nuevo"),
+                    (F.col("_despues") - F.col("_antes")).cast(D).alias("cambio_fob"))
+
 # ---------------------------------------------------------------- approximate answers
 
 def approx_distinct_destinations_of(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -525,6 +558,11 @@ def export_totals_as_known(spark: SparkSession, base_dir: str) -> DataFrame:
     return export_totals_as_known_of(*_tables(spark, base_dir, "exportaciones_pais"))
 
 
+def export_revision_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per delivery file, the ids it delivered again, how many it corrected and the FOB change."""
+    return export_revision_impact_of(*_tables(spark, base_dir, "exportaciones_pais"))
+
+
 def approx_distinct_destinations(spark: SparkSession, base_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct destinations per period."""
     return approx_distinct_destinations_of(*_tables(spark, base_dir, "exportaciones_pais"))
