@@ -78,6 +78,24 @@ def province_crop_pivot_of(lineas: DataFrame) -> DataFrame:
                     *[F.col(c).cast(D).alias(c) for c in ("solo", "asociado", "otros", "total")])
 
 
+
+def crop_share_by_region_of(lineas: DataFrame) -> DataFrame:
+    """Each crop type's share of its region's production and planted area, with the
+    region totals beside it. The region totals are a window over the per-(region, crop)
+    sums, one row per pair, so no fact row goes through the window."""
+    f = production_facts(lineas)
+    g = f.groupBy("region", "id_tipo_cultivo").agg(
+        F.first("nombre_tipo_cultivo", ignorenulls=True).alias("nombre_tipo_cultivo"),
+        F.sum("produccion").alias("produccion"), F.sum("plantada").alias("plantada"))
+    per_region = Window.partitionBy("region")
+    g = g.withColumn("region_produccion", F.sum("produccion").over(per_region)).withColumn(
+        "region_plantada", F.sum("plantada").over(per_region))
+    return g.select("region", "id_tipo_cultivo", "nombre_tipo_cultivo",
+                    *[F.col(c).cast(D).alias(c) for c in ("produccion", "plantada", "region_produccion",
+                                                          "region_plantada")],
+                    _div("produccion", "region_produccion").alias("share_produccion"),
+                    _div("plantada", "region_plantada").alias("share_plantada"))
+
 def _lp(spark, base_dir):
     return source(spark, base_dir, "lineas_produccion")
 
@@ -105,3 +123,8 @@ def harvest_gap_by_province(spark: SparkSession, base_dir: str) -> DataFrame:
 def province_crop_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Production per province split into sole, associated and other crop types."""
     return province_crop_pivot_of(_lp(spark, base_dir))
+
+
+def crop_share_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each crop type's share of production and planted area within its region."""
+    return crop_share_by_region_of(_lp(spark, base_dir))

@@ -62,3 +62,12 @@ SELECT id_provincia, max(region) AS region, max(nombre_provincia) AS nombre_prov
        AS DOUBLE) AS otros,
   CAST(sum(produccion) AS DOUBLE) AS total
 FROM f GROUP BY id_provincia"""
+
+CROP_SHARE_BY_REGION_SQL = "WITH " + PRODUCTION_FACTS + f""",
+g AS (SELECT region, id_tipo_cultivo, max(nombre_tipo_cultivo) AS nombre_tipo_cultivo, sum(produccion) AS produccion,
+        sum(plantada) AS plantada FROM f GROUP BY region, id_tipo_cultivo),
+r AS (SELECT region, sum(produccion) AS rp, sum(plantada) AS rq FROM g GROUP BY region)
+SELECT g.region, id_tipo_cultivo, nombre_tipo_cultivo, CAST(produccion AS DOUBLE) AS produccion,
+  CAST(plantada AS DOUBLE) AS plantada, CAST(rp AS DOUBLE) AS region_produccion, CAST(rq AS DOUBLE) AS region_plantada,
+  {_ratio('produccion', 'rp')} AS share_produccion, {_ratio('plantada', 'rq')} AS share_plantada
+FROM g JOIN r ON g.region IS NOT DISTINCT FROM r.region"""

@@ -22,6 +22,7 @@ PRODUCTION_CASES = [
     ("province_yield_ranking", production.province_yield_ranking_of, production_sql.PROVINCE_YIELD_RANKING_SQL),
     ("harvest_gap_by_province", production.harvest_gap_by_province_of, production_sql.HARVEST_GAP_BY_PROVINCE_SQL),
     ("province_crop_pivot", production.province_crop_pivot_of, production_sql.PROVINCE_CROP_PIVOT_SQL),
+    ("crop_share_by_region", production.crop_share_by_region_of, production_sql.CROP_SHARE_BY_REGION_SQL),
 ]
 
 
