@@ -27,10 +27,16 @@ _LETTERS[97:123] = np.arange(97, 123)
 _LETTERS[128:] = np.arange(128, 256)
 
 
+def lower(text: str) -> str:
+    """Lower case with the same number of characters."""
+    low = text.lower()
+    return low if len(low) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+
+
 def letters(texts: Sequence[str], gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The letters of all texts in one array, each text followed by ``gap`` spaces, with the
     start and end of every text."""
-    raw = [t.lower().encode("utf-8", "surrogatepass") for t in texts]
+    raw = [lower(t).encode("utf-8", "surrogatepass") for t in texts]
     sizes = np.fromiter(map(len, raw), np.int64, len(raw))
     pad = b" " * gap
     starts = gap + np.cumsum(sizes + gap) - sizes - gap

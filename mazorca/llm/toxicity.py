@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from mazorca.llm.byte_models import (GROUP, ORDER, SLOTS, count_sequences, fixed_table, letters, log_probabilities,
                                      sequences)
 from mazorca.llm.labelled import fit_logistic, labelled_sample, probability
-from mazorca.llm.tables import groups_by_size, held_out, table, texts_of
+from mazorca.llm.tables import cut_lineage, groups_by_size, held_out, table, texts_of
 
 PER_CLASS = 4000  # labelled documents of each kind that the models are fitted on, at most
 PASSAGE = 40  # bytes
@@ -73,7 +73,7 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: st
     texts = texts_of(docs, id_col, text_col)
     marked = texts.join(sample, F.col("doc_id") == F.col("sample_id"), "left")
     kind = F.when(F.col("part") < 3, F.col("label") + _ORDINARY).otherwise(_OTHER)
-    counts = count_sequences(marked.select("text", F.coalesce(kind, F.lit(_OTHER)).alias("kind")))
+    counts = cut_lineage(count_sequences(marked.select("text", F.coalesce(kind, F.lit(_OTHER)).alias("kind"))))
     logp = log_probabilities(counts, [_ORDINARY, _TOXIC])
     ratio = logp.select("gram", "total", F.array(F.col("logp")[1] - F.col("logp")[0]).alias("values"))
     ratios = fixed_table(ratio, 1)[:, 0]
