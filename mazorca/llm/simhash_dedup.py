@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from mazorca.llm.components import connected_components
-from mazorca.llm.tables import cut_lineage, free_name, table, texts_of
+from mazorca.llm.tables import cut_lineage, free_name, table, texts_of, with_key
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -121,8 +121,7 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     with a null id goes by a large number made from its text, so it stays only where its
     group has no document with an id. Ids are integers."""
     key = free_name(docs, "group_key")
-    from_text = F.xxhash64(text_col).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
-    keyed = docs.withColumn(key, F.coalesce(F.col(id_col).cast("long"), from_text))
+    keyed = with_key(docs, key, id_col, text_col)
     stay = near_duplicate_groups(keyed, key, text_col, shingle_words, max_bits).select(
         F.col("component_id").alias(key)).distinct()
     return keyed.join(stay, key, "left_semi").dropDuplicates([key]).drop(key)

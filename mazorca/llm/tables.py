@@ -42,6 +42,25 @@ def free_name(df: DataFrame, base: str) -> str:
     return name
 
 
+def with_key(df: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``df`` with a BIGINT column ``key``: the id, or where it is null a number above any
+    usual id that is made from the text."""
+    from_text = F.xxhash64(text_col).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    return df.withColumn(key, F.coalesce(F.col(id_col).cast("long"), from_text))
+
+
+def broadcast_below(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` marked for broadcasting if it has at most ``rows`` rows; a larger one is left to
+    a shuffle join. Counting stops right above the limit."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+def rows_of(spark: SparkSession, rows: list[tuple], names: list[str]) -> DataFrame:
+    """A few constant rows, made by Spark itself."""
+    structs = [F.struct(*[F.lit(v).alias(n) for v, n in zip(r, names)]) for r in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def groups_by_size(texts: Iterable[str], limit: int) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of texts of about ``limit`` characters each, which bound what a
     vectorised step holds at once; a longer text forms a range of its own."""
