@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -23,10 +24,17 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from mazorca.llm.tables import groups_by_size, table, texts_of
 
-# The split pattern of byte-level BPE vocabularies, with white space as Unicode defines it.
-WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-         r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-KEPT_WORDS = 200_000  # encoded words that a worker keeps; beyond it, it starts afresh
+# The split pattern of byte-level BPE vocabularies: contractions, then runs of letters, of numbers
+# and of other signs, each with the space before it, then white space.
+_SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+"
+          r"|[{space}]+(?![^{space}])|[{space}]+")
+WORDS = regex.compile(_SPLIT.format(letter=r"\p{L}", number=r"\p{N}", space=r"\p{White_Space}"))
+# The same for texts in the Latin alphabet, whose classes are short enough to write out; it is faster.
+LATIN_WORDS = re.compile(_SPLIT.format(letter=r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f",
+                                       number=r"0-9\xb2\xb3\xb9\xbc-\xbe", space=r"\t-\r \x85\xa0"))
+_BEYOND_LATIN = re.compile("[^\0-\u024f]")
+KEPT_WORDS = 800_000  # encoded words that a worker keeps; beyond it, it starts afresh
+_SHORT = 48  # bytes up to which a plain list beats a heap
 _GROUP = 1 << 20  # characters whose new words are encoded together
 
 
@@ -51,18 +59,19 @@ class ByteBpe:
         self.vocab, self.special = vocab, {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes_of = {i: t for t, i in vocab.items()} | {i: t.encode() for t, i in self.special.items()}
         self.byte_ids = [vocab[bytes([b])] for b in range(256)]
-        self.longest: dict[bytes, int] = {}  # by a token's first two bytes
+        self.longest: dict[bytes, int] = {}  # by a token's first three bytes
         for t in vocab:
-            self.longest[t[:2]] = max(self.longest.get(t[:2], 1), len(t))
+            self.longest[t[:3]] = max(self.longest.get(t[:3], 2), len(t))
         self.split_special = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
-        self.words = regex.compile(WORDS)
         self.fits: dict[tuple[int, ...], bool] = {}
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str | int, list[int]] = {}
 
     def merge(self, word: bytes) -> list[int]:
         """The exact encoding of one word: the pair with the lowest rank is merged first, the
-        leftmost of equal ones, in O(n log n)."""
+        leftmost of equal ones. Long words take O(n log n)."""
         ids = [self.byte_ids[b] for b in word]
+        if len(ids) <= _SHORT:
+            return self._merge_short(ids)
         after, before = [*range(1, len(ids) + 1)], [*range(-1, len(ids) - 1)]
         merges, heap = self.merges, []
         for i, pair in enumerate(zip(ids, ids[1:])):
@@ -85,11 +94,24 @@ class ByteBpe:
                         heapq.heappush(heap, (m[0], left, pair, m[1]))
         return [i for i in ids if i >= 0]
 
+    def _merge_short(self, ids: list[int]) -> list[int]:
+        get, none = self.merges.get, (1 << 60, -1)
+        found = [get(pair, none) for pair in zip(ids, ids[1:])]
+        while found and (best := min(found)) is not none:
+            i = found.index(best)
+            ids[i:i + 2] = [best[1]]
+            del found[i]
+            if i:
+                found[i - 1] = get((ids[i - 1], ids[i]), none)
+            if i < len(found):
+                found[i] = get((ids[i], ids[i + 1]), none)
+        return ids
+
     def propose(self, word: bytes) -> list[int]:
         """Greedy longest match from the left."""
         found, at, vocab, longest = [], 0, self.vocab, self.longest
         while at < len(word):
-            for end in range(min(len(word), at + longest.get(word[at:at + 2], 1)), at, -1):
+            for end in range(min(len(word), at + longest.get(word[at:at + 3], 2)), at, -1):
                 if (i := vocab.get(word[at:end])) is not None:
                     found.append(i)
                     at = end
@@ -104,6 +126,8 @@ class ByteBpe:
 
     def encode_words(self, words: list[str]) -> None:
         """Add the encodings of ``words`` to the known ones."""
+        if not words:
+            return
         raw = [w.encode("utf-8", "surrogatepass") for w in words]
         proposed = [self.propose(w) for w in raw]
         sizes = np.fromiter(map(len, proposed), np.int64, len(proposed))
@@ -123,23 +147,23 @@ class ByteBpe:
 
     def _parts(self, text: str) -> Iterator[str | int]:
         """The words of a text and, between them, the ids of special tokens in it."""
-        at = 0
+        at, words = 0, WORDS if _BEYOND_LATIN.search(text) else LATIN_WORDS
         for m in self.split_special.finditer(text) if self.split_special else ():
-            yield from self.words.findall(text, at, m.start())
+            yield from words.findall(text, at, m.start())
             yield self.special[m.group()]
             at = m.end()
-        yield from self.words.findall(text[at:] if at else text)
+        yield from words.findall(text[at:] if at else text)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text; the new words of all texts are encoded together."""
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
         parts = [list(self._parts(t)) for t in texts]
-        new = {p for ps in parts for p in ps if p.__class__ is str}.difference(self.known)
+        new = set().union(*parts).difference(self.known)
         if new:
-            self.encode_words(list(new))
-        known = self.known
-        return [list(chain.from_iterable([known[p] if p.__class__ is str else (p,) for p in ps])) for ps in parts]
+            self.encode_words([w for w in new if w.__class__ is str])
+            self.known.update((i, [i]) for i in new if i.__class__ is int)  # special tokens stand for themselves
+        return [list(chain.from_iterable(map(self.known.__getitem__, ps))) for ps in parts]
 
     def decode(self, ids: list[int]) -> str:
         """The text of token ids; bytes that are not UTF-8 become replacement characters and
