@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 from pyspark.sql.types import DecimalType
 
-# Exact type for parsed amounts: 18 integer digits and 6 decimals.
-MONEY = DecimalType(24, 6)
+# Exact type for parsed amounts: 28 integer digits and 10 decimals.
+MONEY = DecimalType(38, 10)
 
 # Unicode white space (the characters Python's str.strip removes), trimmed from both ends
 # with btrim, which avoids a regular expression per value.

@@ -26,8 +26,8 @@ def normalize_header_name(c) -> Column:
     return F.translate(t, "áéíóú", "aeiou")
 
 
-def _accent_table(first: int = 0x00C0, last: int = 0x024F) -> tuple[str, str]:
-    """Letters of the Latin blocks whose canonical decomposition is one base letter plus
+def _accent_table(first: int = 0x00C0, last: int = 0x2FFFF) -> tuple[str, str]:
+    """All characters whose canonical decomposition is one base letter plus
     combining marks, with that base letter (built from Unicode data, e.g. é -> e)."""
     src, dst = [], []
     for cp in range(first, last + 1):

@@ -19,18 +19,18 @@ being summed again over the whole state.
 
 from __future__ import annotations
 
-import re
-import zlib
+import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from mazorca.operators.batches import BatchLog
 from mazorca.operators.feed import CURRENT_COLUMNS, VERSION_ORDER, latest_versions, parse_feed
+from mazorca.session import path_exists
 
 STATE_SCHEMA = ("id_exportacion BIGINT, id_pais BIGINT, id_periodo BIGINT, peso STRING, fob STRING, archivo STRING, "
-                "recibido TIMESTAMP_NTZ, pais BIGINT, peso_v DECIMAL(24,6), fob_v DECIMAL(24,6)")
+                "recibido TIMESTAMP_NTZ, pais BIGINT, peso_v DECIMAL(38,10), fob_v DECIMAL(38,10)")
 FILES_SCHEMA = "archivo STRING"
-TOTALS_STATE_SCHEMA = "id_pais BIGINT, id_periodo BIGINT, fob_s DECIMAL(38,6), peso_s DECIMAL(38,6), filas BIGINT"
+TOTALS_STATE_SCHEMA = "id_pais BIGINT, id_periodo BIGINT, fob_s DECIMAL(38,10), peso_s DECIMAL(38,10), filas BIGINT"
 KEY = "id_exportacion"
 
 
@@ -57,18 +57,26 @@ def _newer(new: str, old: str) -> Column:
 class ExportUpsertStore:
     """Current export fact stored under ``root`` (on shared storage).
 
-    ``buckets`` fixes the bucketing of the stored state; it should give state files of
-    a few hundred MB at the expected size and must stay the same for the store's life."""
+    ``buckets`` sets the bucketing of a new store; it should give state files of a few
+    hundred MB at the expected size. The store keeps the number, and reopening it uses the
+    kept one whatever is asked for."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.log = BatchLog(spark, root)
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self._tag = re.sub(r"[^0-9a-zA-Z]", "_", root)[-80:]
+        self.buckets = self._kept_buckets(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+        self._tag = hashlib.sha256(self.log.root.encode()).hexdigest()[:32]
+
+    def _kept_buckets(self, wanted: int) -> int:
+        """The bucket count written with the store, after writing ``wanted`` into a new one."""
+        layout = f"{self.log.root}/_layout"
+        if not path_exists(self.spark, layout):
+            self.spark.range(1).select(F.lit(wanted).alias("buckets")).write.parquet(layout)
+        return self.spark.read.parquet(layout).first()[0]
 
     # -- stored versions
     def _table_name(self, batch: int) -> str:
-        return f"export_state_{zlib.crc32(self._tag.encode()):08x}_{batch}"
+        return f"export_state_{self._tag}_{batch}"
 
     def _state_path(self, batch: int) -> str:
         return f"{self.log.root}/state/b={batch}"
@@ -154,8 +162,8 @@ class ExportUpsertStore:
 def _sum_by_country_period(versions: DataFrame, sign: int) -> DataFrame:
     s = F.lit(sign)
     return versions.groupBy(F.col("pais").alias("id_pais"), "id_periodo").agg(
-        (F.sum("fob_v") * s).cast("decimal(38,6)").alias("fob_s"),
-        (F.sum("peso_v") * s).cast("decimal(38,6)").alias("peso_s"),
+        (F.sum("fob_v") * s).cast("decimal(38,10)").alias("fob_s"),
+        (F.sum("peso_v") * s).cast("decimal(38,10)").alias("peso_s"),
         (F.count(F.lit(1)) * s).cast("long").alias("filas"))
 
 
@@ -163,7 +171,7 @@ def _add_totals(totals: DataFrame, delta: DataFrame) -> DataFrame:
     """Add signed per-(country, period) changes to exact totals; groups left with no
     row disappear. Both inputs are per-group sums, bounded by countries x periods."""
     both = totals.unionByName(delta).groupBy("id_pais", "id_periodo").agg(
-        F.sum("fob_s").cast("decimal(38,6)").alias("fob_s"), F.sum("peso_s").cast("decimal(38,6)").alias("peso_s"),
+        F.sum("fob_s").cast("decimal(38,10)").alias("fob_s"), F.sum("peso_s").cast("decimal(38,10)").alias("peso_s"),
         F.sum("filas").cast("long").alias("filas"))
     return both.filter(F.col("filas") > 0)
 

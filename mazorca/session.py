@@ -33,16 +33,31 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return spark
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` exists on the file system that Spark would read it from."""
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def is_local(master: str) -> bool:
+    """True if the driver and all tasks share one machine's disks."""
+    return master == "local" or master.startswith("local[")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the setting is unset (a local session), a fresh private folder is made
-    and registered, so lineage can still be cut with ``DataFrame.checkpoint``.
+    When the setting is unset in a local session, a fresh private folder is made
+    and registered, so lineage can still be cut with ``DataFrame.checkpoint``. On a
+    cluster an unset folder is an error, since executors cannot see the driver's disk.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
         spark.sparkContext.setCheckpointDir(current)
         return current
+    if not is_local(spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="mazorca-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

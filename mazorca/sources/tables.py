@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from mazorca.session import path_exists
+
 
 class MissingSourceError(FileNotFoundError):
     """A source table is absent or unreadable; raised before any write happens."""
@@ -28,7 +29,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     When ``columns`` is given they are checked and selected, so the scan reads only them.
     """
     path = table_path(base_dir, name)
-    if "://" not in path and not os.path.exists(path):
+    if not path_exists(spark, path):
         raise MissingSourceError(f"source table {name!r} not found at {path}")
     try:
         df = spark.read.parquet(path)

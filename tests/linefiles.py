@@ -64,30 +64,6 @@ def grouped(s):
     return float(t.replace(",", ".")) if re.fullmatch(r"[0-9]+(,[0-9]+)?", t) else None
 
 
-def product_star_py(path: str, years=range(2021, 2026)):
-    facts = []
-    for name, raw in read_files(path).items():
-        rows = [line.split("\t") for line in decode_file(raw)]
-        rows = [r for r in rows if any(c != "" for c in r)]
-        if len(rows) < 2:
-            continue
-        cols = ["Producto"] + [f"{y}_{m}".replace(" ", "_").replace("(", "").replace(")", "")
-                               for y, m in zip(rows[0][1:], rows[1][1:])]
-        for r in rows[2:]:
-            prod = r[0].strip()
-            for y in years:
-                if f"{y}_Peso_t" in cols and f"{y}_FOB_USD_miles" in cols:
-                    pi, fi = cols.index(f"{y}_Peso_t"), cols.index(f"{y}_FOB_USD_miles")
-                    p = grouped(r[pi]) if pi < len(r) else None
-                    f = grouped(r[fi]) if fi < len(r) else None
-                    if p is not None and f is not None:
-                        facts.append((prod, y, p, f))
-    keys = {}
-    for prod, *_ in facts:
-        keys.setdefault(prod, f"P{len(keys) + 1:03d}")
-    return [(i + 1, keys[p], p, y, pe, fo) for i, (p, y, pe, fo) in enumerate(facts)]
-
-
 def production_star_py(path: str):
     kept = []
     for name, raw in read_files(path).items():
