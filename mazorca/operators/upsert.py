@@ -160,11 +160,11 @@ class ExportUpsertStore:
 
 
 def _sum_by_country_period(versions: DataFrame, sign: int) -> DataFrame:
-    s = F.lit(sign)
+    signed = lambda total: total if sign > 0 else -total  # a product would cost decimals
     return versions.groupBy(F.col("pais").alias("id_pais"), "id_periodo").agg(
-        (F.sum("fob_v") * s).cast("decimal(38,10)").alias("fob_s"),
-        (F.sum("peso_v") * s).cast("decimal(38,10)").alias("peso_s"),
-        (F.count(F.lit(1)) * s).cast("long").alias("filas"))
+        signed(F.sum("fob_v")).cast("decimal(38,10)").alias("fob_s"),
+        signed(F.sum("peso_v")).cast("decimal(38,10)").alias("peso_s"),
+        signed(F.count(F.lit(1))).cast("long").alias("filas"))
 
 
 def _add_totals(totals: DataFrame, delta: DataFrame) -> DataFrame:
