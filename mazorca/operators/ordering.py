@@ -10,8 +10,9 @@ task ever holds a whole file or the whole table:
    boundaries, with a window over those summaries only;
 3. the carried values are joined back on the bucket key.
 
-The bucket summaries are ``rows / bucket_size`` in size, so they stay small even
-when one file holds a third of all rows.
+A file has one summary row per ``bucket_size`` lines, so the summaries stay small even
+when one file holds a third of all rows. Numbering goes over all files; their summaries
+are range-partitioned in turn, since many small files have many summaries.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from mazorca.session import written
+
 DEFAULT_BUCKET = 8192
 
 
@@ -59,7 +62,9 @@ def sequence_ids(df: DataFrame, bucket_cols: Sequence, order_cols: Sequence, id_
 
     ``bucket_cols`` must be a coarser version of that order (for example the file and
     ``floor(linea / B)``): rows of one bucket are numbered by a window inside the bucket,
-    and each bucket's offset comes from a running sum over the per-bucket counts.
+    and each bucket's offset comes from a running sum over the per-bucket counts. The counts
+    are range-partitioned and written before they are summed up, so a repeated task cannot
+    move a bucket; only one total per partition goes through a single task.
     """
     names = []
     staged = df
@@ -68,8 +73,13 @@ def sequence_ids(df: DataFrame, bucket_cols: Sequence, order_cols: Sequence, id_
         staged = staged.withColumn(name, _c(b))
         names.append(name)
     counts = staged.groupBy(*names).agg(F.count(F.lit(1)).alias("_sq_n"))
-    running = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*names, F.coalesce(F.sum("_sq_n").over(running), F.lit(0)).alias("_sq_off"))
+    placed = written(counts.repartitionByRange(*names).withColumn("_sq_part", F.spark_partition_id()), "bucket-counts")
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda c, w: F.coalesce(F.sum(c).over(earlier(w)), F.lit(0))
+    parts = placed.groupBy("_sq_part").agg(F.sum("_sq_n").alias("_sq_all")).select(
+        "_sq_part", before("_sq_all", Window.orderBy("_sq_part")).alias("_sq_base"))
+    offsets = placed.join(parts, "_sq_part").select(
+        *names, (F.col("_sq_base") + before("_sq_n", Window.partitionBy("_sq_part").orderBy(*names))).alias("_sq_off"))
     inside = Window.partitionBy(*names).orderBy(*[_c(o) for o in order_cols])
     numbered = staged.join(offsets, names).withColumn(
         id_col, (F.col("_sq_off") + F.row_number().over(inside)).cast("long"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from mazorca.operators.feed import current_rows, with_period_month
 from mazorca.plans.common import source
 from mazorca.plans.prices import weekly_series
-from mazorca.plans.product_star import product_facts
+from mazorca.plans.product_star import product_values
 
 D = "double"
 
@@ -20,7 +20,7 @@ def _ratio(part: Column, whole: Column) -> Column:
 def product_price_alignment_of(product_lines: DataFrame, price_lines: DataFrame) -> DataFrame:
     """One row per year with cocoa exports or prices. A year is compared with the calendar year
     before it, so a gap in the years gives no change."""
-    cocoa = product_facts(product_lines).filter(F.col("categoria") == "Cacao").groupBy("anio").agg(
+    cocoa = product_values(product_lines).filter(F.col("categoria") == "Cacao").groupBy("anio").agg(
         _ratio(F.sum("fob"), F.sum("peso")).alias("fob"))
     prices = weekly_series(price_lines).groupBy("anio").agg(
         *[F.avg(F.when(F.col("id_grado") == g, F.col("x"))).alias(f"grado_{g}") for g in (1, 2, 3)])
@@ -42,7 +42,7 @@ def country_star_weight_reconciliation_of(periods: DataFrame, feed: DataFrame, p
     rows = with_period_month(current_rows(feed, ["pais", "id_periodo", "fob_v", "peso_v"]), periods)
     countries = rows.filter(F.col("mes").isNotNull()).groupBy("anio").agg(
         F.sum("peso_v").alias("peso_c"), F.sum("fob_v").alias("fob_c"))
-    products = product_facts(product_lines).groupBy("anio").agg(F.sum("peso").alias("peso_p"), F.sum("fob").alias("fob_p"))
+    products = product_values(product_lines).groupBy("anio").agg(F.sum("peso").alias("peso_p"), F.sum("fob").alias("fob_p"))
     return countries.join(products, "anio", "full").select(
         F.col("anio").cast("int"), F.col("peso_c").cast(D).alias("peso_paises"), F.col("peso_p").cast(D).alias("peso_productos"),
         (F.col("peso_c") - F.col("peso_p")).cast(D).alias("diferencia"), _ratio(F.col("peso_c"), F.col("peso_p")).alias("ratio"),

@@ -16,6 +16,7 @@ from mazorca.functions.text import normalize_header_name, strip_unicode
 from mazorca.operators.dimensions import first_seen_keys, lookup
 from mazorca.operators.ordering import line_buckets, sequence_ids
 from mazorca.plans.common import source
+from mazorca.session import written
 from mazorca.sources.raw_lines import distinct_lines, split_cells, utf8_lines
 from mazorca.sources.tables import MissingColumnError
 
@@ -75,18 +76,31 @@ def typed_rows(lines: DataFrame, headers: DataFrame) -> DataFrame:
         *[v.alias(k) for k, v in prices.items()])
 
 
-def price_star_tables(lineas: DataFrame, validate: bool = True) -> dict[str, DataFrame]:
-    """Build the three tables; with ``validate`` the required columns are checked first."""
+def price_rows(lineas: DataFrame, validate: bool = True) -> DataFrame:
+    """The typed data lines of all sheets; with ``validate`` the required columns are checked first."""
     lines = sheet_lines(lineas)
     headers = sheet_headers(lines)
     if validate:
         check_required(headers)
-    rows = typed_rows(lines, headers)
-    periods = first_seen_keys(rows, ["anio", "mes"], ["archivo", "linea"], "id_periodo_precio")
+    return typed_rows(lines, headers)
+
+
+def by_grade() -> Column:
+    """One row per grade of a typed data line: id_grado and the exact price ``valor``."""
+    return F.inline(F.array(*[F.struct(F.lit(i).alias("id_grado"), F.col(f"g{i}").alias("valor")) for i in (1, 2, 3)]))
+
+
+def price_periods(rows: DataFrame) -> DataFrame:
+    """(id_periodo_precio, anio, mes), numbered by first appearance."""
+    return first_seen_keys(rows, ["anio", "mes"], ["archivo", "linea"], "id_periodo_precio")
+
+
+def price_star_tables(lineas: DataFrame, validate: bool = True) -> dict[str, DataFrame]:
+    """Build the three tables; with ``validate`` the required columns are checked first."""
+    rows = written(price_rows(lineas, validate), "price-rows")
+    periods = price_periods(rows)
     numbered = sequence_ids(rows, line_buckets(), ["archivo", "linea"], "_line_no")
-    long = numbered.select(
-        "_line_no", "anio", "mes", "semana",
-        F.inline(F.array(*[F.struct(F.lit(i).alias("id_grado"), F.col(f"g{i}").alias("valor")) for i in (1, 2, 3)])))
+    long = numbered.select("_line_no", "anio", "mes", "semana", by_grade())
     long = long.withColumn("id_precio", (F.col("_line_no") - 1) * 3 + F.col("id_grado"))
     fact = lookup(long, periods, ["anio", "mes"], "inner")
     spark = lineas.sparkSession
@@ -111,11 +125,6 @@ def weekly_price_facts(lineas: DataFrame, validate: bool = True) -> DataFrame:
         F.col("valor").cast("double").alias("valor_fob"), "valor")
 
 
-def weekly_price_star(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load the weekly price sheets into the price star, returned denormalized."""
-    return weekly_price_facts(source(spark, base_dir, "lineas_precios")).drop("valor")
-
-
 def price_sheet_column_audit_of(lineas: DataFrame) -> DataFrame:
     lines = sheet_lines(lineas)
     headers = sheet_headers(lines)
@@ -150,7 +159,7 @@ def price_week_gaps_of(lineas: DataFrame) -> DataFrame:
     files = headers.select("archivo").join(per_file, "archivo", "left")
     empty = F.array().cast("array<int>")
     faltantes = F.when(F.col("semana_max").isNull(), empty).otherwise(
-        F.filter(F.sequence(F.lit(1), F.col("semana_max")), lambda w: ~F.array_contains(F.col("_listed"), w)))
+        F.array_except(F.sequence(F.lit(1), F.col("semana_max")), F.col("_listed")))
     return files.select("archivo", F.col("semana_max").cast("int"), faltantes.alias("faltantes"),
                         F.coalesce(F.col("repetidas"), empty).alias("repetidas"))
 

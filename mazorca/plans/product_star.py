@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from mazorca.functions.categories import DEFAULT_CATEGORY_RULES, categorize
 from mazorca.functions.numbers import grouped_number
@@ -23,6 +23,7 @@ from mazorca.functions.text import strip_unicode
 from mazorca.operators.dimensions import first_seen_keys, lookup
 from mazorca.operators.ordering import line_buckets, sequence_ids
 from mazorca.plans.common import source
+from mazorca.session import written
 from mazorca.sources.raw_lines import decoded_lines, split_cells
 
 DEFAULT_YEARS = tuple(range(2021, 2026))
@@ -47,13 +48,11 @@ def _column_name(year: Column, metric: Column) -> Column:
 def report_headers(lines: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
     """One row per report: header line numbers, year and metric cells, column names and
     ``cargables``, the loadable years with their weight and FOB cell positions."""
-    first = lines.groupBy("archivo").agg(F.min("linea").alias("h1"))
-    second = (lines.join(first, "archivo").filter(F.col("linea") > F.col("h1"))
-              .groupBy("archivo").agg(F.min("linea").alias("h2")))
-    heads = first.join(second, "archivo", "left")
-    h1 = lines.select("archivo", F.col("linea").alias("h1"), F.col("cells").alias("year_cells"))
-    h2 = lines.select("archivo", F.col("linea").alias("h2"), F.col("cells").alias("metric_cells"))
-    heads = heads.join(h1, ["archivo", "h1"], "left").join(h2, ["archivo", "h2"], "left")
+    place = F.dense_rank().over(Window.partitionBy("archivo").orderBy("linea"))
+    top = lines.select("archivo", "linea", "cells", place.alias("_place")).filter("_place <= 2")
+    of = lambda n, c: F.max(F.when(F.col("_place") == n, F.col(c)))
+    heads = top.groupBy("archivo").agg(of(1, "linea").alias("h1"), of(2, "linea").alias("h2"),
+                                       of(1, "cells").alias("year_cells"), of(2, "cells").alias("metric_cells"))
     years_tail = F.slice("year_cells", 2, F.greatest(F.size("year_cells") - 1, F.lit(0)))
     metrics_tail = F.slice(F.coalesce("metric_cells", F.array()), 2,
                            F.greatest(F.size(F.coalesce("metric_cells", F.array())) - 1, F.lit(0)))
@@ -90,10 +89,20 @@ def product_facts_raw(lineas: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -
     return x.filter(F.col("peso").isNotNull() & F.col("fob").isNotNull())
 
 
+def product_values(lineas: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
+    """Valid product-year pairs with their category, for analyses that show no key."""
+    return product_facts_raw(lineas, years).withColumn("categoria", categorize("nombre_producto", DEFAULT_CATEGORY_RULES))
+
+
+def product_keys(facts: DataFrame) -> DataFrame:
+    """(producto_id, nombre_producto), numbered by first fact."""
+    return first_seen_keys(facts, ["nombre_producto"], ["archivo", "linea"], "producto_id", prefix="P")
+
+
 def product_star_tables(lineas: DataFrame, years: Sequence[int] = DEFAULT_YEARS,
                         rules=DEFAULT_CATEGORY_RULES, fold_accents: bool = False) -> dict[str, DataFrame]:
-    facts = product_facts_raw(lineas, years)
-    dim = first_seen_keys(facts, ["nombre_producto"], ["archivo", "linea"], "producto_id", prefix="P")
+    facts = written(product_facts_raw(lineas, years), "product-facts")
+    dim = product_keys(facts)
     dim = dim.select("producto_id", "nombre_producto",
                      categorize("nombre_producto", rules, fold=fold_accents).alias("categoria"),
                      F.lit(UNIT).alias("unidad_medida"))
@@ -121,11 +130,6 @@ FACT_COLUMNS = ["id_exportacion", "producto_id", "nombre_producto", "categoria",
                 "peso_toneladas", "valor_fob_miles_usd"]
 
 
-def product_export_star(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load the product export reports into the product star (denormalized)."""
-    return product_facts(source(spark, base_dir, "lineas_productos")).select(*FACT_COLUMNS)
-
-
 def products_without_valid_year_of(lineas: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
     lines = grid_lines(lineas)
     headers = report_headers(lines, years)
@@ -169,11 +173,15 @@ def product_report_header_audit_of(lineas: DataFrame, years: Sequence[int] = DEF
     trimmed = F.transform(yc, lambda c: strip_unicode(c))
     anios = F.array_sort(F.array_distinct(F.transform(
         F.filter(trimmed, lambda c: c.rlike(r"^[0-9]{4}$")), lambda c: c.cast("int"))))
-    out = headers.join(counts, "archivo", "left").select(
-        "archivo", anios.alias("anios"),
-        F.size(F.filter(trimmed, lambda c: c == "")).cast("int").alias("celdas_vacias"),
-        F.size(F.filter(mc, lambda c: ~c.isin("Peso (t)", "FOB (USD miles)"))).cast("int").alias("metricas_otras"),
-        F.transform("cargables", lambda s: s["anio"]).alias("anios_cargables"),
+    none = F.array().cast("array<int>")
+    other = F.filter(mc, lambda c: ~c.isin("Peso (t)", "FOB (USD miles)"))
+    files = lineas.select("archivo").distinct()  # a report of blank lines alone has no headers
+    out = files.join(headers, "archivo", "left").join(counts, "archivo", "left").select(
+        "archivo", F.coalesce(anios, none).alias("anios"),
+        F.coalesce(F.size(F.filter(F.coalesce(trimmed, F.array().cast("array<string>")), lambda c: c == "")), F.lit(0))
+        .cast("int").alias("celdas_vacias"),
+        F.size(other).cast("int").alias("metricas_otras"),
+        F.coalesce(F.transform("cargables", lambda s: s["anio"]), none).alias("anios_cargables"),
         F.coalesce(F.col("lineas_producto"), F.lit(0)).cast("long").alias("lineas_producto"))
     return out
 

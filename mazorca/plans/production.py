@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from mazorca.plans.common import source
-from mazorca.plans.production_star import production_facts
+from mazorca.plans.production_star import production_values
 
 D = "double"
 
@@ -18,7 +18,7 @@ def _div(a, b):
 
 
 def production_by_region_of(lineas: DataFrame) -> DataFrame:
-    f = production_facts(lineas)
+    f = production_values(lineas)
     r = f.rollup("region", "id_provincia").agg(
         F.max("nombre_provincia").alias("_np"), F.sum("plantada").alias("plantada"),
         F.sum("cosechada").alias("cosechada"), F.sum("produccion").alias("produccion"),
@@ -32,7 +32,7 @@ def production_by_region_of(lineas: DataFrame) -> DataFrame:
 
 
 def production_by_crop_type_of(lineas: DataFrame) -> DataFrame:
-    f = production_facts(lineas)
+    f = production_values(lineas)
     g = f.groupBy("id_tipo_cultivo").agg(
         F.first("nombre_tipo_cultivo", ignorenulls=True).alias("nombre_tipo_cultivo"),
         F.count(F.lit(1)).alias("filas"), F.sum("produccion").alias("produccion"),
@@ -43,7 +43,7 @@ def production_by_crop_type_of(lineas: DataFrame) -> DataFrame:
 
 
 def province_yield_ranking_of(lineas: DataFrame) -> DataFrame:
-    f = production_facts(lineas).filter(F.col("produccion").isNotNull() & F.col("cosechada").isNotNull())
+    f = production_values(lineas).filter(F.col("produccion").isNotNull() & F.col("cosechada").isNotNull())
     g = f.groupBy("id_provincia").agg(
         F.first("region").alias("region"), F.first("nombre_provincia").alias("nombre_provincia"),
         F.sum("produccion").alias("produccion"), F.sum("cosechada").alias("cosechada"))
@@ -54,7 +54,7 @@ def province_yield_ranking_of(lineas: DataFrame) -> DataFrame:
 
 
 def harvest_gap_by_province_of(lineas: DataFrame) -> DataFrame:
-    f = production_facts(lineas).filter(F.col("plantada").isNotNull() & F.col("cosechada").isNotNull())
+    f = production_values(lineas).filter(F.col("plantada").isNotNull() & F.col("cosechada").isNotNull())
     g = f.groupBy("id_provincia").agg(
         F.first("region").alias("region"), F.first("nombre_provincia").alias("nombre_provincia"),
         F.sum("plantada").alias("plantada"), F.sum("cosechada").alias("cosechada"))
@@ -64,7 +64,7 @@ def harvest_gap_by_province_of(lineas: DataFrame) -> DataFrame:
 
 
 def province_crop_pivot_of(lineas: DataFrame) -> DataFrame:
-    f = production_facts(lineas)
+    f = production_values(lineas)
     crop = F.col("nombre_tipo_cultivo")
     solo = crop.eqNullSafe(F.lit("Solo"))
     asociado = crop.eqNullSafe(F.lit("Asociado"))
@@ -83,7 +83,7 @@ def crop_share_by_region_of(lineas: DataFrame) -> DataFrame:
     """Each crop type's share of its region's production and planted area, with the
     region totals beside it. The region totals are a window over the per-(region, crop)
     sums, one row per pair, so no fact row goes through the window."""
-    f = production_facts(lineas)
+    f = production_values(lineas)
     g = f.groupBy("region", "id_tipo_cultivo").agg(
         F.first("nombre_tipo_cultivo", ignorenulls=True).alias("nombre_tipo_cultivo"),
         F.sum("produccion").alias("produccion"), F.sum("plantada").alias("plantada"))

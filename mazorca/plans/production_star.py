@@ -19,6 +19,7 @@ from mazorca.functions.text import strip_unicode
 from mazorca.operators.dimensions import first_seen_keys, lookup
 from mazorca.operators.ordering import forward_fill, line_buckets, sequence_ids
 from mazorca.plans.common import source
+from mazorca.session import written
 from mazorca.sources.raw_lines import latin1_lines, split_cells
 
 log = logging.getLogger(__name__)
@@ -57,10 +58,28 @@ def kept_lines(lineas: DataFrame) -> DataFrame:
     return d.withColumn("Provincia", strip_unicode("Provincia")).withColumn("Region", strip_unicode("Region"))
 
 
+def province_keys(kept: DataFrame) -> DataFrame:
+    """(id_provincia, Provincia, Region), numbered by first kept line."""
+    return first_seen_keys(kept, ["Provincia", "Region"], ["archivo", "linea"], "id_provincia", prefix="PRV")
+
+
+def crop_keys(kept: DataFrame) -> DataFrame:
+    """(id_tipo_cultivo, cultivo), numbered by first kept line."""
+    return first_seen_keys(kept, ["cultivo"], ["archivo", "linea"], "id_tipo_cultivo", prefix="TC")
+
+
+def production_values(lineas: DataFrame) -> DataFrame:
+    """Kept lines with the keys and names of their province and crop type, not numbered."""
+    kept = written(kept_lines(lineas), "production-lines")
+    keyed = lookup(lookup(kept, province_keys(kept), ["Provincia", "Region"]), crop_keys(kept), ["cultivo"])
+    return keyed.select("id_provincia", F.col("Provincia").alias("nombre_provincia"), F.col("Region").alias("region"),
+                        "id_tipo_cultivo", F.col("cultivo").alias("nombre_tipo_cultivo"),
+                        "plantada", "cosechada", "produccion", "ventas")
+
+
 def production_star_tables(lineas: DataFrame) -> dict[str, DataFrame]:
-    kept = kept_lines(lineas)
-    provinces = first_seen_keys(kept, ["Provincia", "Region"], ["archivo", "linea"], "id_provincia", prefix="PRV")
-    crops = first_seen_keys(kept, ["cultivo"], ["archivo", "linea"], "id_tipo_cultivo", prefix="TC")
+    kept = written(kept_lines(lineas), "production-lines")
+    provinces, crops = province_keys(kept), crop_keys(kept)
     numbered = sequence_ids(kept, line_buckets(), ["archivo", "linea"], "id_registro")
     fact = lookup(numbered, provinces, ["Provincia", "Region"])
     fact = lookup(fact, crops, ["cultivo"])
@@ -94,11 +113,6 @@ FACT_COLUMNS = ["id_registro", "id_provincia", "nombre_provincia", "region", "id
                 "sup_plantada_ha", "sup_cosechada_ha", "produccion_tm", "ventas_tm"]
 
 
-def production_star(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load the planted-area and production reports into the production star (denormalized)."""
-    return production_facts(source(spark, base_dir, "lineas_produccion")).select(*FACT_COLUMNS)
-
-
 def production_dropped_rows_of(lineas: DataFrame) -> DataFrame:
     d = data_lines(lineas)
     motivo = F.when(F.col("Provincia").isNull(), F.lit("sin_provincia")).when(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from mazorca.plans import country_star, exports, exports_sql
+from mazorca.plans import exports, exports_sql, warehouse
 from mazorca.streaming import feeds
 from tests.conftest import assert_same_rows
 
@@ -36,7 +36,7 @@ CASES = [
     ("export_totals_as_known", exports.export_totals_as_known, exports_sql.EXPORT_TOTALS_AS_KNOWN_SQL),
     ("approx_heavy_hitter_destinations", exports.approx_heavy_hitter_destinations,
      exports_sql.APPROX_HEAVY_HITTER_DESTINATIONS_SQL),
-    ("country_export_star", country_star.country_export_star, exports_sql.COUNTRY_EXPORT_STAR_SQL),
+    ("country_export_star", warehouse.country_export_star, exports_sql.COUNTRY_EXPORT_STAR_SQL),
     ("export_anomaly_flags", exports.export_anomaly_flags, exports_sql.EXPORT_ANOMALY_FLAGS_SQL),
     ("stream_period_totals_with_watermark", feeds.stream_period_totals_with_watermark,
      exports_sql.STREAM_PERIOD_TOTALS_WITH_WATERMARK_SQL),

@@ -9,7 +9,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from mazorca.plans import product_star, production_star
+from mazorca.plans import product_star, production_star, warehouse
 from tests.linefiles import grouped
 
 
@@ -93,7 +93,7 @@ def _normal_form(name: str) -> str:
 
 
 def test_product_name_variants(spark, folder):
-    names = {r.nombre_producto for r in product_star.product_export_star(spark, folder)
+    names = {r.nombre_producto for r in warehouse.product_export_star(spark, folder)
              .select("nombre_producto").distinct().collect()}
     groups = defaultdict(set)
     for n in names:

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from mazorca.plans import price_star, product_star, production_star
-from mazorca.plans.country_star import denormalized_country_star
+from mazorca.plans.country_star import country_star_tables, denormalized
 from mazorca.sources.tables import MissingColumnError
 from tests.conftest import assert_same_rows
 from tests.linefiles import (decode_file, grouped, line_frame, line_rows, price_star_py, production_star_py,
@@ -109,7 +109,7 @@ def test_country_star_fixture(spark):
     feed = spark.createDataFrame(
         [(1, 1, 1, "10,50", "40,00"), (2, None, 2, "3,00", "9,25"), (3, 2, 2, None, "1,00")],
         "id_exportacion BIGINT, id_pais BIGINT, id_periodo BIGINT, peso STRING, fob STRING")
-    out = denormalized_country_star(paises, periodos, feed)
+    out = denormalized(country_star_tables(paises, periodos, feed))
     assert sorted(out.collect()) == [
         (1, 1, 1, 10.5, 40.0, "Côte d'Or", "Enero"), (2, 0, 2, 3.0, 9.25, None, "Enero"),
         (3, 2, 2, 0.0, 1.0, "Añil", "Enero")]
