@@ -81,6 +81,18 @@ def test_personal_data_spans_and_redaction(spark):
     assert clean[2].score == "x" and clean[6].text == texts[6]
 
 
+def test_candidates_are_whole_secrets(spark):
+    # all secrets are made up for this test
+    secrets = ["11acdfb36bb72224148e6160f674b4be45601bff", "72c5e1a48d3b6f27", "hunter4223", "4111111111111111",
+               "jo.smith1985@example.com", "hunter42", "ab-c/d_e+9", "é!w0rd#12(x"]
+    texts = [f"so token = {x}. Then" for x in secrets] + [f'{{"api_key": "{x}"}}' for x in secrets]
+    texts += [f"seen {x}, then" for x in secrets[:-1]] + ["the secret password: correct!horse", "a token of thanks"]
+    found = personal_data._with_candidates(docs(spark, texts), "text", "found").orderBy("doc_id").collect()
+    want = [[x] for x in secrets * 2 + secrets[:-1]] + [["correct!horse"], []]
+    assert [[s.match for s in r.found] for r in found] == want
+    assert all(r.text[s.start:s.end] == s.match for r in found for s in r.found)
+
+
 def labelled(spark, bad, good):
     r = random.Random(8)
     texts = [(bad if i % 2 else good)(r) for i in range(400)]
