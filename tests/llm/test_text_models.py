@@ -93,6 +93,29 @@ def test_candidates_are_whole_secrets(spark):
     assert all(r.text[s.start:s.end] == s.match for r in found for s in r.found)
 
 
+def test_secrets_are_found_whatever_else_the_table_holds(spark):
+    # the secrets are made up for this test
+    secrets = ['token = 72c5e1a48d3b6f27', 'password: "correcthorse"', "pwd=me@x.io!Zz9"]
+    few = docs(spark, secrets + ["the secret: everything", "5 4111111111111111"])
+    many = docs(spark, secrets + [" ".join(f"nr{i}x{j}" for j in range(200)) for i in range(200)])
+    for table in (few, many):
+        clean = [r.text for r in personal_data.redacted(table, personal_data.fit(table, examples=400)).orderBy("doc_id").collect()]
+        assert clean[:3] == ["token = <other>", 'password: "<other>"', "pwd=<email>"]  # the first span names both
+    assert [r.text for r in personal_data.redacted(few, personal_data.fit(few)).orderBy("doc_id").collect()][3:] == [
+        "the secret: everything", "5 <other>"]
+
+
+def test_rare_confirmed_candidates_still_teach_the_trees(spark):
+    # the tokens are made up for this test
+    r = random.Random(3)
+    code = lambda: "".join(r.choice("0123456789abcdef") for _ in range(40))
+    texts = [f"token = {code()}" for _ in range(60)] + [" ".join(f"nr{i}x{j}" for j in range(200)) for i in range(200)]
+    model = personal_data.fit(docs(spark, texts), examples=400)
+    assert model.trees is not None
+    found = personal_data.personal_data(docs(spark, [f"k = {code()}", "nr7x7 nr12x150"]), model).orderBy("doc_id").collect()
+    assert [[(s.start, s.end) for s in x.spans] for x in found] == [[(4, 44)], []]
+
+
 def labelled(spark, bad, good):
     r = random.Random(8)
     texts = [(bad if i % 2 else good)(r) for i in range(400)]
