@@ -60,7 +60,7 @@ def _ranked(scores: np.ndarray, k: int) -> np.ndarray:
 
 def search_block(queries: np.ndarray, query_ids: np.ndarray, candidates: np.ndarray, ids: np.ndarray, k: int):
     """The best ``k`` of ``candidates`` (in order of their ids) for each query but those with the
-    query's own id, as arrays (query_id, vec_id, score)."""
+    query's own id, as arrays (position of the query, vec_id, score)."""
     largest = float(np.abs(queries).max(initial=0)) * float(np.abs(candidates).max(initial=0)) * queries.shape[1]
     kind = np.float64 if largest < 2.0 ** 53 else np.int64  # float products are exact below this size
     q, c, found = queries.astype(kind), candidates.astype(kind), []
@@ -85,7 +85,7 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, candidates: np.ndar
         best = _ranked(scores, min(k, len(alive)))
         rows = np.arange(len(some))[:, None]
         keep = ~same[rows, best]
-        found.append((np.broadcast_to(some_ids[:, None], best.shape)[keep], ids[alive][best][keep],
+        found.append((np.broadcast_to(i + rows, best.shape)[keep], ids[alive][best][keep],
                       scores[rows, best][keep]))
     return [np.concatenate(x) for x in zip(*found)]
 
@@ -95,28 +95,33 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
 
     ``vectors`` has vec_id and vec ARRAY<BIGINT>; the rows where ``is_query`` holds are the
     queries. Returns query_id, rank from 1, vec_id and score; equal scores go to the smaller
-    vec_id, and rows with the query's own id never count. Queries and candidates are dealt
+    vec_id, and rows with the query's own id never count. A query row that is repeated is
+    answered once; different vectors under one id are queries of their own, each with its ranks
+    from 1. Repeated rows of other vectors each take a rank. Queries and candidates are dealt
     into blocks, every query block meets every candidate block in a task of its own, and the
     best of each are merged. Scores must fit into a BIGINT. An empty table gives no rows."""
-    n, queries, width = vectors.agg(F.count("*"), F.count_if(is_query), F.max(F.size("vec"))).first()
+    vectors = vectors.select("vec_id", "vec", F.coalesce(is_query, F.lit(False)).alias("asked"))
+    n, queries, width = vectors.agg(F.count("*"), F.count_if("asked"), F.max(F.size("vec"))).first()
     rows, cols = max(1, -(-queries // QUERY_BLOCK)), max(1, -(-n // CANDIDATE_BLOCK))
     mix = lambda blocks: F.pmod(F.xxhash64("vec_id", "vec"), F.lit(blocks)).cast("int")
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    asked = vectors.filter(is_query).select("vec_id", "vec", mix(rows).alias("i"), every(cols).alias("j"))
+    asked = vectors.filter("asked").select("vec_id", "vec").distinct().select(
+        "vec_id", "vec", F.xxhash64("vec").alias("version"), mix(rows).alias("i"), every(cols).alias("j"))
     given = vectors.select("vec_id", "vec", mix(cols).alias("j"), every(rows).alias("i"))
-    names = ["query_id", "vec_id", "score"]
+    names = ["query_id", "version", "vec_id", "score"]
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         if not len(left) or not len(right):
             return pa.table({x: pa.array([], pa.int64()) for x in names})
         right = right.sort_by("vec_id")
-        best = search_block(_matrix(left["vec"], width), left["vec_id"].to_numpy(), _matrix(right["vec"], width),
-                            right["vec_id"].to_numpy(), k)
-        return pa.table(dict(zip(names, map(pa.array, best))))
+        at, *best = search_block(_matrix(left["vec"], width), left["vec_id"].to_numpy(), _matrix(right["vec"], width),
+                                 right["vec_id"].to_numpy(), k)
+        asked_by = [left[c].to_numpy()[at] for c in ("vec_id", "version")]
+        return pa.table(dict(zip(names, map(pa.array, [*asked_by, *best]))))
 
     found = asked.groupBy("i", "j").cogroup(given.groupBy("i", "j")).applyInArrow(
-        run, "query_id bigint, vec_id bigint, score bigint")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        run, "query_id bigint, version bigint, vec_id bigint, score bigint")
+    order = Window.partitionBy("query_id", "version").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
 

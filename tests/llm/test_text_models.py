@@ -48,6 +48,14 @@ def test_top_k_equals_brute_force_with_ties(spark):
     assert topk_search.top_k(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_top_k_of_repeated_query_rows(spark):
+    rows = [(0, [5, 1])] * 3 + [(0, [-1, 0])] + [(i, [i, 1]) for i in range(1, 31)]
+    vectors = spark.createDataFrame(rows, "vec_id BIGINT, vec ARRAY<BIGINT>")
+    found = topk_search.top_k(vectors, F.col("vec_id") == 0, 20).collect()
+    want = [(0, n, 31 - n, 5 * (31 - n) + 1) for n in range(1, 21)] + [(0, n, n, -n) for n in range(1, 21)]
+    assert sorted(map(tuple, found)) == sorted(want)
+
+
 def test_chat_windows_keep_every_turn_once(spark):
     r = random.Random(2)
     said = lambda: " ".join(r.choice(["ja", "<|end|>", "&lt;", "[INST]", "no."]) for _ in range(r.randrange(60)))
