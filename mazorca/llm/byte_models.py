@@ -2,25 +2,26 @@
 
 A text is lower-cased and everything but letters becomes a space. Its expressions are all
 sequences of five bytes. Python tasks count them with the byte in front; the counts, which
-grow with the corpus, are summed and smoothed by Spark. Finally the log-probabilities are folded into a table of fixed size,
-which can be sent to every executor however large the corpus is.
+grow with the corpus, are summed and smoothed by Spark. The scores made from them stay in a
+Spark table with a row for every expression; texts are joined to the rows that they need.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from mazorca.llm.tables import groups_by_size
+from mazorca.llm.tables import cut_lineage, groups_by_size
 
 ORDER = 5  # bytes of an expression
-SLOTS = 1_048_573  # size of the final table, a prime
 DISCOUNT = 0.75
 BACKOFF = 10.0
 GROUP = 1 << 20  # characters processed at once
+CHUNK = 1 << 22  # characters that share one look into the table of scores
 _MERGE_AT = 2_000_000
 _LETTERS = np.full(256, 32, np.uint8)
 _LETTERS[97:123] = np.arange(97, 123)
@@ -109,13 +110,54 @@ def log_probabilities(counts: DataFrame, kinds: Sequence[int]) -> DataFrame:
     return seen.select("gram", "total", F.array(*each).alias("logp"))
 
 
-def fixed_table(scores: DataFrame, width: int, slots: int = SLOTS) -> np.ndarray:
-    """Fold (gram, total, values ARRAY<DOUBLE>) into ``slots`` rows of ``width`` numbers, the
-    means weighted by how often each sequence occurs. Sequences never seen score 0."""
-    mean = [(F.sum(F.col("values")[i] * F.col("total")) / F.sum("total")).cast("float").alias(f"v{i}")
-            for i in range(width)]
-    rows = scores.groupBy((F.col("gram") % slots).cast("int").alias("slot")).agg(*mean).toArrow()
-    out = np.zeros((slots, width), np.float32)
-    for i in range(width):
-        out[rows["slot"].to_numpy(), i] = rows[f"v{i}"].to_numpy()
-    return out
+class Scores(NamedTuple):
+    """Scores of some expressions, in order of the expressions."""
+    grams: np.ndarray
+    values: np.ndarray  # expressions x scores
+
+    def of(self, grams: np.ndarray) -> np.ndarray:
+        """The scores of ``grams``; expressions that are not in the table score 0."""
+        if not len(self.grams):
+            return np.zeros((len(grams), self.values.shape[1]), np.float32)
+        at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
+        return np.where((self.grams[at] == grams)[:, None], self.values[at], np.float32(0))
+
+
+def score_table(scores: DataFrame, width: int) -> DataFrame:
+    """Write (gram, values ARRAY<DOUBLE>) as a table of one row per expression, with the columns
+    v0, v1 and so on. It grows with the corpus and stays in Spark."""
+    return cut_lineage(scores.select("gram", *[F.col("values")[i].cast("float").alias(f"v{i}") for i in range(width)]))
+
+
+def map_with_scores(texts: DataFrame, scores: DataFrame, run: Callable[[pa.Table, Scores], pa.Table],
+                    schema: str) -> DataFrame:
+    """Apply ``run`` to all rows of ``texts`` (doc_id, text), in chunks of about ``CHUNK``
+    characters, each with the scores of the expressions that occur in it. Every expression is
+    looked up once per chunk by a join, so no task holds the whole table."""
+    size = texts.agg(F.sum(F.char_length("text"))).first()[0] or 0
+    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // CHUNK + 1)).cast("int")
+    dealt = texts.select("doc_id", "text", chunk.alias("chunk")).repartition("chunk")
+    names = [c for c in scores.columns if c != "gram"]
+
+    def occurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, np.ndarray] = {}
+        for batch in batches:
+            rows, chunks = [t or "" for t in batch["text"].to_pylist()], batch["chunk"].to_numpy()
+            for c in np.unique(chunks).tolist():
+                own = [rows[i] for i in np.flatnonzero(chunks == c)]
+                for a, b in groups_by_size(own, GROUP):
+                    new = np.unique(sequences(letters(own[a:b], ORDER)[0]))
+                    held[c] = np.union1d(held[c], new) if c in held else new
+        for c, grams in held.items():
+            for i in range(0, len(grams), 1 << 16):
+                some = grams[i:i + (1 << 16)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), c, np.int32)), pa.array(some)],
+                                                 ["chunk", "gram"])
+
+    def with_table(left: pa.Table, right: pa.Table) -> pa.Table:
+        right = right.sort_by("gram")
+        values = np.stack([right[n].to_numpy() for n in names], axis=1)
+        return run(left, Scores(right["gram"].to_numpy(), values))
+
+    known = dealt.mapInArrow(occurring, "chunk int, gram bigint").join(scores, "gram")
+    return dealt.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(with_table, schema)

@@ -8,15 +8,14 @@ pays a penalty for it, so a borrowed word does not cut a sentence in two.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from mazorca.llm.byte_models import (GROUP, ORDER, SLOTS, count_sequences, fixed_table, letters, log_probabilities,
-                                     sequences)
+from mazorca.llm.byte_models import (GROUP, ORDER, Scores, count_sequences, letters, log_probabilities,
+                                     map_with_scores, score_table, sequences)
 from mazorca.llm.tables import cut_lineage, groups_by_size, held_out, table, texts_of
 
 SWITCH_PENALTY = 25.0  # log-likelihood that a change of language must gain
@@ -35,7 +34,7 @@ _NOT_USED = -20.0
 
 class LanguageModel(NamedTuple):
     names: list[str]
-    table: np.ndarray  # score of each expression in each language, of fixed size
+    table: DataFrame  # score of every expression of the corpus in each language
     scripts: np.ndarray  # 0 where a language uses a script, else a negative score
 
 
@@ -48,20 +47,21 @@ def fit(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_co
     if len(names) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
     if not names:
-        return LanguageModel([], np.zeros((1, 0), np.float32), np.zeros((len(SCRIPTS) + 1, 0)))
+        none = docs.sparkSession.range(0).select(F.col("id").alias("gram"), F.lit(0.0).cast("float").alias("v0"))
+        return LanguageModel([], none, np.zeros((len(SCRIPTS) + 1, 0)))
     kinds = range(len(names))
     kind = F.array_position(F.array(*map(F.lit, names)), F.col("lang")) - 1
     counts = cut_lineage(count_sequences(known.select("text", kind.alias("kind"))))
     logp = log_probabilities(counts, kinds)
     mean = sum((F.col("logp")[i] for i in kinds), F.lit(0.0)) / len(names)
-    scores = logp.select("gram", "total", F.transform("logp", lambda x: x - mean).alias("values"))
+    scores = logp.select("gram", F.transform("logp", lambda x: x - mean).alias("values"))
     use = np.zeros((len(SCRIPTS) + 1, len(names)))
     for byte, k, n in counts.groupBy(F.col("gram").bitwiseAND(F.lit(255)), "kind").agg(F.sum("n")).collect():
         use[_SCRIPT_OF[byte], k] += n
     rare = use < 0.005 * use.sum(axis=0)
     rare[0] = False
     rare[rare.all(axis=1)] = False
-    return LanguageModel(names, fixed_table(scores, len(names)), np.where(rare, _NOT_USED, 0.0))
+    return LanguageModel(names, score_table(scores, len(names)), np.where(rare, _NOT_USED, 0.0))
 
 
 def viterbi(scores: np.ndarray, penalty: float) -> np.ndarray:
@@ -93,24 +93,25 @@ def _single_language(scores: np.ndarray, first: np.ndarray, owner: np.ndarray, p
     return best, rise <= penalty / 2
 
 
-def label_texts(texts: list[str], model: LanguageModel, penalty: float = SWITCH_PENALTY) -> list[tuple]:
+def label_texts(texts: list[str], names: list[str], known: Scores, script_scores: np.ndarray,
+                penalty: float = SWITCH_PENALTY) -> list[tuple]:
     """(language, score, spans) of each text. Spans are (start, end, language) in characters and
     cover the text; the language is the one with the most letters and the score its share."""
     none = (UNKNOWN, 0.0, [])
     out = [none] * len(texts)
-    if not model.names:
+    if not names:
         return out
-    for a, b in groups_by_size(texts, max(1 << 14, GROUP * 4 // (3 + len(model.names)))):
+    for a, b in groups_by_size(texts, max(1 << 14, GROUP * 4 // (3 + len(names)))):
         data, starts, ends = letters(texts[a:b], ORDER)
         word = np.flatnonzero(np.diff(data != 32, prepend=False))
         word, stop = word[::2], word[1::2]
         if not len(word):
             continue
         owner = np.searchsorted(starts, word, side="right") - 1
-        total = np.zeros((len(data) + 1, len(model.names)))
-        total[ORDER:] = np.cumsum(model.table[sequences(data) % SLOTS], axis=0, dtype=np.float64)
+        total = np.zeros((len(data) + 1, len(names)))
+        total[ORDER:] = np.cumsum(known.of(sequences(data)), axis=0, dtype=np.float64)
         scripts = np.maximum.reduceat(_SCRIPT_OF[data], word)
-        scores = total[stop + 1] - total[word] + model.scripts[scripts]
+        scores = total[stop + 1] - total[word] + script_scores[scripts]
         first = np.flatnonzero(np.diff(owner, prepend=-1))
         best, single = _single_language(scores, first, np.cumsum(np.diff(owner, prepend=owner[0]) > 0), penalty)
         sizes = stop - word
@@ -120,18 +121,18 @@ def label_texts(texts: list[str], model: LanguageModel, penalty: float = SWITCH_
             if not any(map(str.isalpha, text)):
                 continue
             if alone:
-                out[a + at] = (model.names[lang], 1.0, [(0, len(text), model.names[lang])])
+                out[a + at] = (names[lang], 1.0, [(0, len(text), names[lang])])
                 continue
             path = viterbi(scores[i:j], penalty)
-            share = np.bincount(path, sizes[i:j], len(model.names))
+            share = np.bincount(path, sizes[i:j], len(names))
             turns = np.flatnonzero(np.diff(path)) + 1
             inner = data[starts[at]:ends[at]]
             raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
             chars = np.cumsum((raw & 0xC0) != 0x80) if len(raw) == len(inner) else np.arange(1, len(inner) + 1)
             cuts = [0, *(chars[word[i + turns] - starts[at]] - 1).tolist(), len(text)]
-            langs = [model.names[path[t]] for t in (0, *turns.tolist())]
+            langs = [names[path[t]] for t in (0, *turns.tolist())]
             top = int(share.argmax())
-            out[a + at] = (model.names[top], float(share[top] / share.sum()), list(zip(cuts, cuts[1:], langs)))
+            out[a + at] = (names[top], float(share[top] / share.sum()), list(zip(cuts, cuts[1:], langs)))
     return out
 
 
@@ -140,20 +141,19 @@ def languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", tex
     """Return doc_id, lang_pred, score (0 to 1) and spans for every row. Null texts and texts
     without letters are ``und`` with score 0 and no spans. Repeated rows each keep a row."""
     source = texts_of(docs, id_col, text_col)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    names, script_scores = model.names, model.scripts
     spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())]))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = label_texts([t or "" for t in batch["text"].to_pylist()], shared.value, penalty)
-            langs, scores, parts = zip(*found) if found else ((), (), ())
-            parts = [[{"start": s, "end": e, "lang": x} for s, e, x in p] for p in parts]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(langs, pa.string()), pa.array(
-                scores, pa.float64()), pa.array(parts, spans)], ["doc_id", "lang_pred", "score", "spans"])
+    def run(rows: pa.Table, known: Scores) -> pa.Table:
+        found = label_texts([t or "" for t in rows["text"].to_pylist()], names, known, script_scores, penalty)
+        langs, scores, parts = zip(*found) if found else ((), (), ())
+        parts = [[{"start": s, "end": e, "lang": x} for s, e, x in p] for p in parts]
+        return pa.table([rows["doc_id"], pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
+                         pa.array(parts, spans)], ["doc_id", "lang_pred", "score", "spans"])
 
     kind = source.schema["doc_id"].dataType.simpleString()
-    return source.mapInArrow(run, f"doc_id {kind}, lang_pred string, score double, "
-                                  "spans array<struct<start:int,end:int,lang:string>>")
+    return map_with_scores(source, model.table, run, f"doc_id {kind}, lang_pred string, score double, "
+                                                     "spans array<struct<start:int,end:int,lang:string>>")
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,15 +10,14 @@ into a probability by a small logistic regression.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from mazorca.llm.byte_models import (GROUP, ORDER, SLOTS, count_sequences, fixed_table, letters, log_probabilities,
-                                     sequences)
+from mazorca.llm.byte_models import (GROUP, ORDER, Scores, count_sequences, letters, log_probabilities,
+                                     map_with_scores, score_table, sequences)
 from mazorca.llm.labelled import fit_logistic, labelled_sample, probability
 from mazorca.llm.tables import cut_lineage, groups_by_size, held_out, table, texts_of
 
@@ -29,18 +28,18 @@ _OTHER, _ORDINARY, _TOXIC = 0, 1, 2
 
 
 class ToxicityModel(NamedTuple):
-    ratios: np.ndarray  # log-likelihood ratio of each byte sequence, of fixed size
+    ratios: DataFrame  # log-likelihood ratio of every expression of the corpus
     weights: np.ndarray
 
 
-def features(texts: list[str], ratios: np.ndarray) -> np.ndarray:
+def features(texts: list[str], ratios: Scores) -> np.ndarray:
     """Length-normalised log-likelihood differences of each text: its most toxic passage and
     its mean. Texts shorter than a passage count as one; empty texts give zeros."""
     out = np.zeros((len(texts), 2))
     for a, b in groups_by_size(texts, GROUP):
         data, starts, ends = letters(texts[a:b], PASSAGE)
         each = np.zeros(len(data))
-        each[ORDER - 1:] = ratios[sequences(data) % SLOTS]
+        each[ORDER - 1:] = ratios.of(sequences(data))[:, 0]
         total = np.concatenate([[0.0], np.cumsum(each)])
         passages = (total[PASSAGE:] - total[:-PASSAGE]) / PASSAGE  # the gaps keep texts apart
         best = np.maximum.reduceat(passages, starts - PASSAGE // 2)
@@ -50,18 +49,17 @@ def features(texts: list[str], ratios: np.ndarray) -> np.ndarray:
     return out
 
 
-def _with_features(texts: DataFrame, ratios, weights: np.ndarray | None) -> DataFrame:
+def _with_features(texts: DataFrame, ratios: DataFrame, weights: np.ndarray | None) -> DataFrame:
     """doc_id with the score, or with the two features where there are no weights yet."""
     names = ["score"] if weights is not None else ["passage", "mean"]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x = features([t or "" for t in batch["text"].to_pylist()], ratios.value)
-            columns = [probability(x, weights)] if weights is not None else [x[:, 0], x[:, 1]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, columns)], ["doc_id", *names])
+    def run(rows: pa.Table, known: Scores) -> pa.Table:
+        x = features([t or "" for t in rows["text"].to_pylist()], known)
+        columns = [probability(x, weights)] if weights is not None else [x[:, 0], x[:, 1]]
+        return pa.table([rows["doc_id"], *map(pa.array, columns)], ["doc_id", *names])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, " + ", ".join(f"{n} double" for n in names))
+    return map_with_scores(texts, ratios, run, f"doc_id {kind}, " + ", ".join(f"{n} double" for n in names))
 
 
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id",
@@ -75,11 +73,10 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: st
     kind = F.when(F.col("part") < 3, F.col("label") + _ORDINARY).otherwise(_OTHER)
     counts = cut_lineage(count_sequences(marked.select("text", F.coalesce(kind, F.lit(_OTHER)).alias("kind"))))
     logp = log_probabilities(counts, [_ORDINARY, _TOXIC])
-    ratio = logp.select("gram", "total", F.array(F.col("logp")[1] - F.col("logp")[0]).alias("values"))
-    ratios = fixed_table(ratio, 1)[:, 0]
+    ratio = logp.select("gram", F.array(F.col("logp")[1] - F.col("logp")[0]).alias("values"))
+    ratios = score_table(ratio, 1)
     rest = texts.join(sample.filter("part = 3"), F.col("doc_id") == F.col("sample_id")).select("doc_id", "text")
-    shared = docs.sparkSession.sparkContext.broadcast(ratios)
-    rows = _with_features(rest, shared, None).join(sample, F.col("doc_id") == F.col("sample_id")).select(
+    rows = _with_features(rest, ratios, None).join(sample, F.col("doc_id") == F.col("sample_id")).select(
         "doc_id", "label", "passage", "mean").dropDuplicates(["doc_id"]).collect()
     x = np.array([(r.passage, r.mean) for r in sorted(rows)]).reshape(-1, 2)
     return ToxicityModel(ratios, fit_logistic(x, np.array([r.label for r in sorted(rows)])))
@@ -88,8 +85,7 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: st
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return doc_id and score, the probability that a text is toxic, for every row. Null and
     empty texts get the score of a text without evidence; repeated rows each keep a row."""
-    shared = docs.sparkSession.sparkContext.broadcast(model.ratios)
-    return _with_features(texts_of(docs, id_col, text_col), shared, model.weights)
+    return _with_features(texts_of(docs, id_col, text_col), model.ratios, model.weights)
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:

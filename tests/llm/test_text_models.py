@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mazorca.llm import (bpe_codec, chat_windows, language_spans, personal_data, quality_compression, topk_search,
+from mazorca.llm import (bpe_codec, byte_models, chat_windows, language_spans, personal_data, quality_compression, topk_search,
                          toxicity)
 
 DOCS = "doc_id BIGINT, text STRING, score STRING, ids INT"
@@ -161,6 +161,25 @@ def test_languages_and_a_switch_inside_a_text(spark):
     assert found[901].lang_pred == found[902].lang_pred == "und"
 
 
+def test_every_expression_keeps_its_own_score(spark, monkeypatch):
+    monkeypatch.setattr(byte_models, "CHUNK", 50)
+    pack = lambda word: int.from_bytes(word.encode(), "big")
+    first = pack("river")
+    # far apart and close together, and equal after division by a number near a million
+    scored = {first: 1.5, first + 1_048_573: -2.0, pack("birds"): 3.0, pack("birdt"): 0.25}
+    table = byte_models.score_table(spark.createDataFrame([(g, [v]) for g, v in scored.items()], "gram BIGINT, values ARRAY<DOUBLE>"), 1)
+
+    def run(rows, known):
+        import pyarrow as pa
+
+        grams = [byte_models.sequences(byte_models.letters([t or ""], byte_models.ORDER)[0]) for t in rows["text"].to_pylist()]
+        return pa.table([rows["doc_id"], pa.array([float(known.of(g).sum()) for g in grams])], ["doc_id", "sum"])
+
+    texts = ["river", "birds birds", "birdt river", None, "", "other"] * 20
+    found = byte_models.map_with_scores(docs(spark, texts).select("doc_id", "text"), table, run, "doc_id bigint, sum double")
+    assert [r["sum"] for r in found.orderBy("doc_id").collect()] == [1.5, 6.0, 1.75, 0, 0, 0] * 20
+
+
 def test_viterbi_equals_trying_every_path():
     from itertools import product
 
