@@ -1,7 +1,7 @@
 """Chat formatting in windows of a token budget.
 
 A conversation is written out as one or more training texts. Prefix sums of turn tokens cut it
-between turns into windows that fit the budget. Every later window starts with the system turn
+between turns into windows that fill the budget. Every later window starts with the system turn
 and a limited stretch of the turns before it. These repeated turns give context only: the loss
 mask covers each assistant text exactly once, in the window where it is new. A turn longer than
 the budget gets a window of its own and stays whole.
@@ -23,6 +23,7 @@ from mazorca.llm.tables import cut_lineage
 
 BUDGET = 1024  # tokens of a window
 HISTORY = 128  # tokens of earlier turns that a window repeats, at most
+STRETCH = 64  # budgets of a conversation that one task cuts into windows
 MARKUP_TOKENS = 3
 ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("[INST]", "&#91;INST]"), ("[/INST]", "&#91;/INST]"))
 TURN = r"<\|([^<>]*)\|>([^<>]*)<\|end\|>"
@@ -71,6 +72,66 @@ def _with_offsets(turns: DataFrame) -> DataFrame:
                          F.coalesce(F.struct(*order, "salt") == F.col("at"), F.lit(False)).alias("is_system"))
 
 
+def _in_windows(rows: DataFrame, budget: int, history: int) -> DataFrame:
+    """``rows`` with ``window``, the tokens in front of its first new turn, and ``old``, true for
+    the copies of earlier turns that a window repeats.
+
+    Each window takes turns until the next one no longer fits. The turns of a conversation pass
+    by in order for that, in stretches of ``STRETCH`` budgets, so that a very long conversation
+    is spread over tasks; only the last window of a stretch can end early."""
+    size, begin = STRETCH * budget, F.col("stop") - F.col("tokens")
+    stretch = F.floor(begin / size)
+    ahead = (begin >= (stretch + 1) * size - history) & ~F.col("is_system")
+    copies = F.when(ahead, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    dealt = rows.withColumn("stretch", stretch).withColumn("old", F.explode(copies)).withColumn(
+        "stretch", F.col("stretch") + F.col("old").cast("int"))
+    dealt = dealt.repartition("conv_id", "stretch").sortWithinPartitions("conv_id", "stretch", "stop")
+    dealt = dealt.withColumn("reserved", F.coalesce("system.tokens", F.lit(0)).cast("long"))
+    keys = ["conv_id", "stretch", "old", "stop", "tokens", "reserved", "is_system"]
+    kept = ["conv_id", "stop", "role", "text", "system", "is_system"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, recent, carried = None, [], None  # recent: place and tokens of turns that can be repeated
+        for batch in batches:
+            first = len(carried) if carried is not None else 0
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([carried, table]) if first else table
+            places, windows, olds = [], [], []
+            for at, (conv, part, old, stop, tokens, reserved, is_system) in enumerate(
+                    zip(*(batch[k].to_pylist() for k in keys)), first):
+                if (conv, part) != last:
+                    last, recent, window, used = (conv, part), [], None, 0
+                if not old:
+                    if window is None or used + tokens > budget:
+                        window = stop - tokens
+                        used = reserved if window and not is_system else 0
+                        room, again = min(history, budget - used - tokens), []
+                        for place, n in reversed(recent):
+                            if n > room:
+                                break
+                            room, used = room - n, used + n
+                            again.append(place)
+                        places += again
+                        windows += [window] * len(again)
+                        olds += [True] * len(again)
+                    used += tokens
+                    places.append(at)
+                    windows.append(window)
+                    olds.append(False)
+                if not is_system:
+                    recent.append((at, tokens))
+                    while recent and sum(n for _, n in recent) > history:
+                        recent.pop(0)
+            out = table.select(kept).take(pa.array(places, pa.int64()))
+            out = out.append_column("window", pa.array(windows, pa.int64())).append_column("old", pa.array(olds, pa.bool_()))
+            yield from out.combine_chunks().to_batches()
+            carried = table.take(pa.array([place for place, _ in recent], pa.int64()))
+            recent = [(i, n) for i, (_, n) in enumerate(recent)]
+
+    types = {f.name: f.dataType.simpleString() for f in dealt.schema}
+    return dealt.mapInArrow(run, ", ".join(f"{k} {types[k]}" for k in kept) + ", window bigint, old boolean")
+
+
 def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
     """Format ``turns`` (conv_id, turn, role, text) and return one row per window: conv_id,
     window (rising, with gaps), text, loss (spans of characters, start and end, that a model
@@ -81,15 +142,8 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int =
     clean = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                          F.coalesce("text", F.lit("")).alias("text"))
     rows = _with_offsets(clean.withColumn("tokens", turn_tokens(F.col("text")).cast("long")))
-    # A window holds the turns that end in one step of the prefix sum. The first of them may begin
-    # a step earlier, so a step is half of what the system turn and the history leave.
-    step = F.greatest(F.floor((budget - history - F.coalesce("system.tokens", F.lit(0))) / 2), F.lit(history))
-    rows = rows.withColumn("step", step).withColumn("window", F.floor((F.col("stop") - 1) / F.col("step")))
-    edge = (F.col("window") + 1) * F.col("step")
-    again = (edge - F.col("stop") + F.col("tokens") <= history) & ~F.col("is_system")
-    copies = F.when(again, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-    rows = rows.withColumn("later", F.explode(copies)).withColumn("window", F.col("window") + F.col("later"))
-    turn = F.struct("stop", (F.col("later") == 1).alias("old"), "role", "text")
+    rows = _in_windows(rows, budget, history)
+    turn = F.struct("stop", "old", "role", "text")
     windows = rows.groupBy("conv_id", "window").agg(
         F.sort_array(F.collect_list(turn)).alias("turns"), F.max("system").alias("system"),
         F.max("is_system").alias("has_system")).filter(F.exists("turns", lambda t: ~t["old"]))

@@ -75,6 +75,27 @@ def test_chat_windows_keep_every_turn_once(spark):
     assert chat_windows.conversation_digests(df.limit(0)).count() == 0
 
 
+def test_chat_windows_fill_the_budget_and_repeat_what_came_before(spark, monkeypatch):
+    # the turns are made up for this test; a turn has three tokens more than words
+    said = lambda sizes: [("assistant" if i % 2 else "user", "x " * (n - 3)) for i, n in enumerate(sizes)]
+    talks = {1: [100] * 6, 2: [300, 600, 20, 300, 60, 60, 900], 3: [40] * 400}
+    turns = [(c, i, *t) for c, sizes in talks.items() for i, t in enumerate(said(sizes))]
+    df = spark.createDataFrame(turns, "conv_id BIGINT, turn BIGINT, role STRING, text STRING")
+
+    def sizes(budget=1024):
+        found = {}
+        for r in chat_windows.format_conversations(df, budget).orderBy("conv_id", "window").collect():
+            found.setdefault(r.conv_id, []).append((r.text.count("<|end|>"), r.repeated))
+        return found
+
+    found = sizes()
+    assert found[1] == [(6, 0)] and found[2] == [(3, 0), (4, 1), (3, 2)]
+    assert found[3][0] == (25, 0) and set(found[3][1:-1]) == {(25, 3)}
+    monkeypatch.setattr(chat_windows, "STRETCH", 2)
+    short = sizes()[3]
+    assert sum(n - old for n, old in short) == 400 and all(old == 3 for _, old in short[1:])
+
+
 def test_personal_data_spans_and_redaction(spark):
     texts = [None, "", "é mail a.b@c-d.org, or x@y", "10.0.0.1 300.1.1.1 1.2.3.4.5.6.7.8", "4111 1111 1111 1111 and 4111 1111 1111 1112",
              "call +1 (202) 555-0101 or +12 now", "9" * 4000, "me@x.io " * 200]
