@@ -57,9 +57,9 @@ def features(text: str | None, good: bytes, bad: bytes) -> tuple[float, float, f
 
 
 def _dictionary(texts: list[str]) -> bytes:
-    """Equal shares of the texts, up to the dictionary's size."""
-    share = max(256, DICTIONARY_BYTES // max(1, len(texts)))
-    return b"".join(t.encode("utf-8", "surrogatepass")[:share] for t in texts)[:DICTIONARY_BYTES]
+    """Equal shares of all texts, up to the dictionary's size."""
+    share = DICTIONARY_BYTES // max(1, len(texts))
+    return b"".join(t.encode("utf-8", "surrogatepass")[:share] for t in texts)
 
 
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id",

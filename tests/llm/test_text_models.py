@@ -156,6 +156,11 @@ def plain(r):
     return " ".join(r.choice("the house stands near a river and old trees grow there while birds sing".split()) for _ in range(60))
 
 
+def test_every_good_text_has_a_share_of_the_dictionary():
+    words = quality_compression._dictionary([f"<{i}>" + "x" * 300 for i in range(1000)])
+    assert all(b"<%d>" % i in words for i in range(1000)) and len(words) <= quality_compression.DICTIONARY_BYTES
+
+
 def test_quality_and_toxicity_on_held_out_rows(spark):
     table, labels = labelled(spark, lambda r: plain(r).upper().replace(" ", "!! "), plain)
     model = quality_compression.fit(table, labels.withColumn("y", 1 - F.col("y")), "y")
