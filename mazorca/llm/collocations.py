@@ -103,13 +103,14 @@ def _range(word: str, ranges: int) -> int:
     return zlib.crc32(word.encode()) % ranges
 
 
-def _by_range(phrases: dict[tuple, object], ranges: int) -> Iterator[tuple[int, bytes]]:
-    """Automata of the phrases, one for each range of first words."""
+def _by_range(phrases: dict[str, object], ranges: int) -> Iterator[tuple[int, bytes]]:
+    """Automata of the phrases, one for each range of first words. Phrases are split into words one
+    range at a time, since tuples of words take much more memory than joined ones."""
     parts = defaultdict(list)
-    for phrase in sorted(phrases):
-        parts[_range(phrase[0], ranges)].append((phrase, phrases[phrase]))
+    for phrase in phrases:
+        parts[_range(phrase.split(" ", 1)[0], ranges)].append(phrase)
     for number, part in parts.items():
-        yield number, build(part).dump()
+        yield number, build(sorted((tuple(p.split(" ")), phrases[p]) for p in part)).dump()
 
 
 def _rows(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -145,7 +146,7 @@ def _shards(docs: DataFrame, filters: list, longest: int, ranges: int) -> DataFr
                 at = at[first]
                 for i, s, e, k in zip(words.lang[at].tolist(), words.starts[at].tolist(),
                                       words.ends[at + size - 1].tolist(), n.tolist()):
-                    counts[i][tuple(w.decode("utf-8", "replace") for w in words.data[s:e].split())] += k
+                    counts[i][b" ".join(words.data[s:e].split()).decode("utf-8", "replace")] += k
             if sum(map(len, counts.values())) > _KEPT:
                 yield passed_on()
         yield passed_on()
@@ -170,7 +171,7 @@ def _united(shards: DataFrame, least: int, ranges: int) -> DataFrame:
     def answered(lang: str, number: int, automata: list[CountAutomaton]) -> pa.RecordBatch:
         whole = union(automata, least)
         counts = dict(whole.items())
-        asked = {(*p[k:], "", *p[:k]): (a, counts[p[:k]]) for p, a in counts.items() for k in range(1, len(p))}
+        asked = {" ".join((*p[k:], "", *p[:k])): (a, counts[p[:k]]) for p, a in counts.items() for k in range(1, len(p))}
         return _rows([(lang, number, 0, whole.dump()), *((lang, r, 1, q) for r, q in _by_range(asked, ranges))], _ASKS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
