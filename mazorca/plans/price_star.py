@@ -100,7 +100,7 @@ def price_star_tables(lineas: DataFrame, validate: bool = True) -> dict[str, Dat
     rows = written(price_rows(lineas, validate), "price-rows")
     periods = price_periods(rows)
     numbered = sequence_ids(rows, line_buckets(), ["archivo", "linea"], "_line_no")
-    long = numbered.select("_line_no", "anio", "mes", "semana", by_grade())
+    long = numbered.select("archivo", "_line_no", "anio", "mes", "semana", by_grade())
     long = long.withColumn("id_precio", (F.col("_line_no") - 1) * 3 + F.col("id_grado"))
     fact = lookup(long, periods, ["anio", "mes"], "inner")
     spark = lineas.sparkSession

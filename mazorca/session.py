@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,9 +36,43 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True if ``path`` exists on the file system that Spark would read it from."""
-    jvm = spark.sparkContext._jvm
-    place = jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+    place, files = _hadoop(spark, path)
+    return files.exists(place)
+
+
+def _hadoop(spark: SparkSession, path: str):
+    """The Hadoop path and its file system."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies in a folder, none if it does not exist. Names with a leading dot or
+    underscore are left out."""
+    place, files = _hadoop(spark, folder)
+    found = [f.getPath().getName() for f in files.listStatus(place)] if files.exists(place) else []
+    return [n for n in found if n[0] not in "._"]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    place, files = _hadoop(spark, path)
+    stream = files.open(place)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file in one step: readers see all of it or nothing. Fails if it exists."""
+    place, files = _hadoop(spark, path)
+    draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(place.getParent(), f"_{uuid.uuid4().hex}")
+    stream = files.create(draft, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if files.exists(place) or not files.rename(draft, place):
+        files.delete(draft, False)
+        raise FileExistsError(path)
 
 
 def is_local(master: str) -> bool:
@@ -70,7 +105,6 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     if "://" in root:
-        import uuid
         return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     os.makedirs(root, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
