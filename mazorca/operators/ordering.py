@@ -57,6 +57,24 @@ def forward_fill(df: DataFrame, partition_cols: Sequence[str], order_col: str,
     return out.drop(*drop)
 
 
+def neighbours(df: DataFrame, partition_cols: Sequence[str], order_col: str, column: str,
+               bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
+    """Add ``anterior`` and ``siguiente``: the value of ``column`` on the row before and after, as
+    struct<v>, which is null where there is no such row. Done in buckets like :func:`forward_fill`;
+    a bucket's first and last row look at the buckets beside it."""
+    parts = [*partition_cols, "_nb_bucket"]
+    value = F.struct(F.col(column).alias("v"))
+    staged = df.withColumn("_nb_bucket", F.floor(F.col(order_col) / F.lit(bucket_size)))
+    inside = Window.partitionBy(*parts).orderBy(order_col)
+    ends = staged.groupBy(*parts).agg(F.min_by(value, order_col).alias("_nb_first"), F.max_by(value, order_col).alias("_nb_last"))
+    across = Window.partitionBy(*partition_cols).orderBy("_nb_bucket")
+    ends = ends.select(*parts, F.lag("_nb_last").over(across).alias("_nb_above"), F.lead("_nb_first").over(across).alias("_nb_below"))
+    local = staged.withColumn("_nb_before", F.lag(value).over(inside)).withColumn("_nb_after", F.lead(value).over(inside))
+    out = local.join(ends, parts).withColumn("anterior", F.coalesce("_nb_before", "_nb_above")).withColumn(
+        "siguiente", F.coalesce("_nb_after", "_nb_below"))
+    return out.drop("_nb_bucket", "_nb_before", "_nb_after", "_nb_above", "_nb_below")
+
+
 def sequence_ids(df: DataFrame, bucket_cols: Sequence, order_cols: Sequence, id_col: str) -> DataFrame:
     """Number rows 1..n without gaps in the total order given by ``order_cols``.
 

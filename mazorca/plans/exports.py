@@ -274,7 +274,8 @@ def late_arriving_exports_of(periodos: DataFrame, feed: DataFrame) -> DataFrame:
                       F.col("retraso_max").cast("int"))
 
 
-def _validity(paises: DataFrame, periodos: DataFrame, feed: DataFrame) -> DataFrame:
+def checked_rows(paises: DataFrame, periodos: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every export row with ``motivo``, the first check that it fails, or null."""
     known_p = paises.select(F.col("id_pais").alias("_kp"), F.lit(True).alias("_pais_ok"))
     known_t = periodos.select(F.col("id_periodo").alias("_kt"), F.lit(True).alias("_per_ok"))
     j = feed.join(known_p, feed["id_pais"] == known_p["_kp"], "left")
@@ -288,7 +289,7 @@ def _validity(paises: DataFrame, periodos: DataFrame, feed: DataFrame) -> DataFr
 
 
 def export_file_load_summary_of(paises: DataFrame, periodos: DataFrame, feed: DataFrame) -> DataFrame:
-    v = _validity(paises, periodos, feed)
+    v = checked_rows(paises, periodos, feed)
     fob = F.when(is_valid_measure("fob"), comma_decimal("fob")).otherwise(F.lit(0))
     agg = v.groupBy("archivo").agg(
         F.min("recibido").alias("recibido"), F.count(F.lit(1)).alias("filas"),
@@ -298,11 +299,6 @@ def export_file_load_summary_of(paises: DataFrame, periodos: DataFrame, feed: Da
                       F.col("filas_invalidas").cast("long"), F.col("_fob").cast(D).alias("fob_total"))
 
 
-def export_row_quarantine_of(paises: DataFrame, periodos: DataFrame, feed: DataFrame) -> DataFrame:
-    v = _validity(paises, periodos, feed)
-    return v.filter(F.col("motivo").isNotNull()).select("id_exportacion", "archivo", "recibido", "motivo")
-
-
 def export_measure_parse_audit_of(feed: DataFrame) -> DataFrame:
     long = feed.select(F.inline(F.array(
         F.struct(F.lit("peso").alias("columna"), measure_class("peso").alias("clase")),
@@ -533,11 +529,6 @@ def export_file_load_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return export_file_load_summary_of(*_tables(spark, base_dir, "paises", "periodos", "exportaciones_pais"))
 
 
-def export_row_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Export rows failing validation, with the first failed check."""
-    return export_row_quarantine_of(*_tables(spark, base_dir, "paises", "periodos", "exportaciones_pais"))
-
-
 def export_measure_parse_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each text format found in the weight and FOB columns."""
     return export_measure_parse_audit_of(*_tables(spark, base_dir, "exportaciones_pais"))

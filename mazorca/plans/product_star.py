@@ -45,9 +45,17 @@ def _column_name(year: Column, metric: Column) -> Column:
     return F.regexp_replace(name, r"[()]", "")
 
 
-def report_headers(lines: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
+def _years_from_left(cells: Column) -> Column:
+    """Year cells where a blank one takes the nearest year to its left, as in merged headings."""
+    left = lambda i: F.filter(F.slice(cells, F.lit(1), i), lambda c: c.rlike("^[0-9]{4}$"))
+    return F.transform(cells, lambda c, i: F.when(
+        strip_unicode(c) == "", F.coalesce(F.try_element_at(left(i + 1), F.lit(-1)), c)).otherwise(c))
+
+
+def report_headers(lines: DataFrame, years: Sequence[int] | None = DEFAULT_YEARS) -> DataFrame:
     """One row per report: header line numbers, year and metric cells, column names and
-    ``cargables``, the loadable years with their weight and FOB cell positions."""
+    ``cargables``, the loadable years with their weight and FOB cell positions. Without ``years``
+    every year of the heading can load, and merged headings count for all their columns."""
     place = F.dense_rank().over(Window.partitionBy("archivo").orderBy("linea"))
     top = lines.select("archivo", "linea", "cells", place.alias("_place")).filter("_place <= 2")
     of = lambda n, c: F.max(F.when(F.col("_place") == n, F.col(c)))
@@ -56,15 +64,16 @@ def report_headers(lines: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> Da
     years_tail = F.slice("year_cells", 2, F.greatest(F.size("year_cells") - 1, F.lit(0)))
     metrics_tail = F.slice(F.coalesce("metric_cells", F.array()), 2,
                            F.greatest(F.size(F.coalesce("metric_cells", F.array())) - 1, F.lit(0)))
-    heads = heads.withColumn("_y", years_tail).withColumn("_m", metrics_tail)
+    heads = heads.withColumn("_y", years_tail if years is not None else _years_from_left(years_tail)).withColumn("_m", metrics_tail)
     n = F.least(F.size("_y"), F.size("_m"))
     pairs = F.arrays_zip(F.slice("_y", 1, n).alias("y"), F.slice("_m", 1, n).alias("m"))
     names = F.concat(F.array(F.lit("Producto")), F.transform(pairs, lambda z: _column_name(z["y"], z["m"])))
     heads = heads.withColumn("columnas", names)
-    slots = F.array(*[F.struct(F.lit(y).alias("anio"),
-                               F.array_position("columnas", F.lit(f"{y}_Peso_t")).cast("int").alias("peso_pos"),
-                               F.array_position("columnas", F.lit(f"{y}_FOB_USD_miles")).cast("int").alias("fob_pos"))
-                      for y in years])
+    at = lambda y, metric: F.array_position("columnas", F.concat(y, F.lit(metric))).cast("int")
+    wanted = (F.array(*[F.lit(str(y)) for y in years]) if years is not None
+              else F.array_distinct(F.filter("_y", lambda c: c.rlike("^[0-9]{4}$"))))
+    slots = F.transform(wanted, lambda y: F.struct(y.cast("int").alias("anio"), at(y, "_Peso_t").alias("peso_pos"),
+                                                   at(y, "_FOB_USD_miles").alias("fob_pos")))
     heads = heads.withColumn("cargables", F.filter(slots, lambda s: (s["peso_pos"] > 0) & (s["fob_pos"] > 0)))
     return heads.drop("_y", "_m")
 

@@ -64,6 +64,15 @@ def strip_bom_cr(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, "^\ufeff", ""), "\r$", "")
 
 
+def windows_1252(text, codificacion) -> Column:
+    """Text that was decoded as ISO-8859-1, read as Windows-1252 instead: bytes 80 to 9F become the
+    signs of that code page, and the five unused ones stay as they are."""
+    text, label = (F.col(c) if isinstance(c, str) else c for c in (text, codificacion))
+    pairs = [(chr(b), bytes([b]).decode("cp1252", "ignore")) for b in range(0x80, 0xA0)]
+    read, signs = ("".join(side) for side in zip(*[p for p in pairs if p[1]]))
+    return F.when(label == LATIN1, F.translate(text, read, signs)).otherwise(text)
+
+
 def decoded_lines(lines: DataFrame, encodings: DataFrame | None = None) -> DataFrame:
     """Lines with their file's encoding and decoded text: (archivo, linea, codificacion, texto)."""
     enc = file_encodings(lines) if encodings is None else encodings

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from mazorca.plans import exports, exports_sql, warehouse
+from mazorca.plans import exports, exports_sql, warehouse, quarantine
 from mazorca.streaming import feeds
 from tests.conftest import assert_same_rows
 
@@ -29,7 +29,7 @@ CASES = [
     ("inactive_destinations", exports.inactive_destinations, exports_sql.INACTIVE_DESTINATIONS_SQL),
     ("late_arriving_exports", exports.late_arriving_exports, exports_sql.LATE_ARRIVING_EXPORTS_SQL),
     ("export_file_load_summary", exports.export_file_load_summary, exports_sql.EXPORT_FILE_LOAD_SUMMARY_SQL),
-    ("export_row_quarantine", exports.export_row_quarantine, exports_sql.EXPORT_ROW_QUARANTINE_SQL),
+    ("export_row_quarantine", quarantine.export_row_quarantine, exports_sql.EXPORT_ROW_QUARANTINE_SQL),
     ("export_measure_parse_audit", exports.export_measure_parse_audit, exports_sql.EXPORT_MEASURE_PARSE_AUDIT_SQL),
     ("duplicate_export_rows", exports.duplicate_export_rows, exports_sql.DUPLICATE_EXPORT_ROWS_SQL),
     ("conflicting_export_versions", exports.conflicting_export_versions, exports_sql.CONFLICTING_EXPORT_VERSIONS_SQL),
