@@ -13,8 +13,10 @@ import heapq
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -33,7 +35,7 @@ WORDS = regex.compile(_SPLIT.format(letter=r"\p{L}", number=r"\p{N}", space=r"\p
 LATIN_WORDS = re.compile(_SPLIT.format(letter=r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f",
                                        number=r"0-9\xb2\xb3\xb9\xbc-\xbe", space=r"\t-\r \x85\xa0"))
 _BEYOND_LATIN = re.compile("[^\0-\u024f]")
-KEPT_WORDS = 800_000  # encoded words that a worker keeps; beyond it, it starts afresh
+KEPT_WORDS = 400_000  # encoded words that a worker keeps; beyond it, it starts afresh
 _SHORT = 48  # bytes up to which a plain list beats a heap
 _GROUP = 1 << 20  # characters whose new words are encoded together
 
@@ -64,7 +66,7 @@ class ByteBpe:
             self.longest[t[:3]] = max(self.longest.get(t[:3], 2), len(t))
         self.split_special = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
         self.fits: dict[tuple[int, ...], bool] = {}
-        self.known: dict[str | int, list[int]] = {}
+        self.known: dict[str | int, bytes] = {}  # ids as packed 32-bit numbers, which take the least memory
 
     def merge(self, word: bytes) -> list[int]:
         """The exact encoding of one word: the pair with the lowest rank is merged first, the
@@ -143,7 +145,7 @@ class ByteBpe:
         fits[single] = [self._stays((i,)) for i in flat[single].tolist()]
         whole = np.logical_and.reduceat(fits, ends - sizes)
         for w, b, ids, ok in zip(words, raw, proposed, whole.tolist()):
-            self.known[w] = ids if ok else self.merge(b)
+            self.known[w] = array("i", ids if ok else self.merge(b)).tobytes()
 
     def _parts(self, text: str) -> Iterator[str | int]:
         """The words of a text and, between them, the ids of special tokens in it."""
@@ -154,7 +156,7 @@ class ByteBpe:
             at = m.end()
         yield from words.findall(text[at:] if at else text)
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text; the new words of all texts are encoded together."""
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
@@ -162,8 +164,8 @@ class ByteBpe:
         new = set().union(*parts).difference(self.known)
         if new:
             self.encode_words([w for w in new if w.__class__ is str])
-            self.known.update((i, [i]) for i in new if i.__class__ is int)  # special tokens stand for themselves
-        return [list(chain.from_iterable(map(self.known.__getitem__, ps))) for ps in parts]
+            self.known.update((i, array("i", [i]).tobytes()) for i in new if i.__class__ is int)  # special tokens stand for themselves
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, ps)), np.int32) for ps in parts]
 
     def decode(self, ids: list[int]) -> str:
         """The text of token ids; bytes that are not UTF-8 become replacement characters and
@@ -198,7 +200,7 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
             for a, b in groups_by_size(texts, _GROUP):
                 encoded = codec.encode(texts[a:b])
                 offsets = np.cumsum([0, *map(len, encoded)])
-                flat = np.fromiter(chain.from_iterable(encoded), np.int32, offsets[-1])
+                flat = np.concatenate(encoded)
                 ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))
                 yield pa.RecordBatch.from_arrays([batch["doc_id"][a:b], ids], ["doc_id", "ids"])
 
@@ -226,13 +228,25 @@ def default_tokenizer() -> str:
 
 
 def token_digests(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Encode and decode every document and return its token count and digests of the
+    """Encode and decode every document in one pass and return its token count and digests of the
     comma-joined ids and of the decoded text."""
-    file = tokenizer_file or default_tokenizer()
-    return decode(encode(docs, file), file).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+    source = texts_of(docs)
+    shared = _shared(docs, tokenizer_file or default_tokenizer())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(shared.value)
+        for batch in batches:
+            texts = [t or "" for t in batch["text"].to_pylist()]
+            for a, b in groups_by_size(texts, _GROUP):
+                ids = [x.tolist() for x in codec.encode(texts[a:b])]
+                joined = [sha256(",".join(map(str, x)).encode()).hexdigest() for x in ids]
+                decoded = [sha256(codec.decode(x).encode()).hexdigest() for x in ids]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"][a:b], pa.array(map(len, ids), pa.int64()), pa.array(joined), pa.array(decoded)],
+                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    kind = source.schema["doc_id"].dataType.simpleString()
+    return source.mapInArrow(run, f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
 
 
 def document_token_digests(spark: SparkSession, base_dir: str) -> DataFrame:

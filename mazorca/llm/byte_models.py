@@ -1,9 +1,13 @@
 """Class-conditional Kneser-Ney models over short expressions.
 
-A text is lower-cased and everything but letters becomes a space. Its expressions are all
-sequences of five bytes. Python tasks count them with the byte in front; the counts, which
-grow with the corpus, are summed and smoothed by Spark. The scores made from them stay in a
-Spark table with a row for every expression; texts are joined to the rows that they need.
+A text is lower-cased and everything but letters becomes a space. The models predict each byte
+from the four before it. Every class has its own counts, from a bounded sample of labelled texts.
+What a class has not seen falls back to shared counts: in how many different surroundings three
+bytes are followed by the fourth, anywhere in the corpus.
+
+Where no class knows the four bytes, all models fall back alike and none is favoured. Where they do
+but not the byte that follows, the shared part cancels out as well. So the expressions and
+contexts of the sample are all that comparing the classes takes, and no text has to be shuffled.
 """
 
 from __future__ import annotations
@@ -15,14 +19,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from mazorca.llm.tables import cut_lineage, groups_by_size
+from mazorca.llm.tables import groups_by_size
 
 ORDER = 5  # bytes of an expression
 DISCOUNT = 0.75
-BACKOFF = 10.0
 GROUP = 1 << 20  # characters processed at once
-CHUNK = 1 << 22  # characters that share one look into the table of scores
-_MERGE_AT = 2_000_000
+_HELD = 4_000_000  # different counts that a task holds before it passes them on
+_TEXT = (1 << 8 * ORDER) - 1
 _LETTERS = np.full(256, 32, np.uint8)
 _LETTERS[97:123] = np.arange(97, 123)
 _LETTERS[128:] = np.arange(128, 256)
@@ -62,102 +65,93 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
 
 
 def count_sequences(texts: DataFrame) -> DataFrame:
-    """Counts (gram, kind, n) of the expressions in ``texts.text``, each with the byte before
-    it, by ``texts.kind``, a small integer. Every task sums its own counts first; null texts count as empty."""
+    """Counts (gram, kind, n) of the expressions in ``texts.text`` by ``texts.kind``, an integer
+    from 0 to 65,535. Every task sums its own counts first; null texts count as empty."""
+
+    def rows(parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        keys, counts = _merged(parts)
+        for i in range(0, len(keys), 1 << 16):
+            k = keys[i:i + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(k >> 16), pa.array((k & 0xFFFF).astype(np.int32)), pa.array(
+                counts[i:i + (1 << 16)].astype(np.int64))], ["gram", "kind", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held = [], 0
+        parts: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
-            rows, kinds = [t or "" for t in batch["text"].to_pylist()], batch["kind"].to_numpy()
-            for a, b in groups_by_size(rows, GROUP):
-                data, starts, ends = letters(rows[a:b], ORDER)
+            found, kinds = [t or "" for t in batch["text"].to_pylist()], batch["kind"].to_numpy()
+            for a, b in groups_by_size(found, GROUP):
+                data, starts, ends = letters(found[a:b], ORDER)
                 owner = np.repeat(kinds[a:b].astype(np.int64), ends - starts + ORDER)
-                grams = sequences(data, ORDER + 1)
-                parts.append(np.unique(grams << 8 | owner[:len(grams)], return_counts=True))
-                held += len(parts[-1][0])
-                if held > _MERGE_AT and len(parts) > 8:
+                parts.append(np.unique(sequences(data)[:len(owner)] << 16 | owner, return_counts=True))
+                if len(parts) >= 16:
                     parts = [_merged(parts)]
-                    held = 0
+                    if len(parts[0][0]) > _HELD:
+                        yield from rows(parts)
+                        parts = []
         if parts:
-            keys, counts = _merged(parts)
-            for i in range(0, len(keys), 1 << 16):
-                k = keys[i:i + (1 << 16)]
-                yield pa.RecordBatch.from_arrays([pa.array(k >> 8), pa.array((k & 255).astype(np.int32)), pa.array(
-                    counts[i:i + (1 << 16)].astype(np.int64))], ["gram", "kind", "n"])
+            yield from rows(parts)
 
     per_task = texts.select("text", F.col("kind").cast("int").alias("kind")).mapInArrow(
         run, "gram bigint, kind int, n bigint")
     return per_task.groupBy("gram", "kind").agg(F.sum("n").alias("n"))
 
 
-def log_probabilities(counts: DataFrame, kinds: Sequence[int]) -> DataFrame:
-    """Smoothed log-probability of each expression in each kind, as (gram, total, logp
-    ARRAY<DOUBLE>) with ``gram`` the expression's packed bytes.
-
-    Kneser-Ney smoothing: each kind discounts its own counts and falls back to the number of
-    different bytes seen in front of the expression anywhere in ``counts``, which all kinds
-    share. ``BACKOFF`` such observations are dealt to the kinds by their sizes, so where an
-    expression is rare in every kind their probabilities are nearly equal."""
-    sums = lambda n: [F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(f"{n}{k}") for k in kinds]
-    sizes = counts.agg(*sums("n")).first()
-    sizes = [max(1, n or 0) for n in sizes]
-    whole = counts.groupBy("gram").agg(F.sum("n").alias("n"), *sums("n"))
-    expression = F.col("gram").bitwiseAND(F.lit((1 << 8 * ORDER) - 1)).alias("gram")
-    seen = whole.groupBy(expression).agg(F.sum("n").alias("total"), F.count("*").alias("contexts"),
-                                         *[F.sum(f"n{k}").alias(f"n{k}") for k in kinds])
-    each = [F.log((F.greatest(F.col(f"n{k}") - DISCOUNT, F.lit(0.0)) + F.lit(BACKOFF * size / sum(sizes))
-                   * F.col("contexts")) / F.lit(float(size))) for k, size in zip(kinds, sizes)]
-    return seen.select("gram", "total", F.array(*each).alias("logp"))
+def shared_predictions(corpus: DataFrame) -> DataFrame:
+    """(ending, shared): how likely the last byte of four follows the other three, by the number of
+    different bytes that stand before them in ``corpus.text``."""
+    seen = count_sequences(corpus.select("text", F.lit(0).alias("kind")))
+    ending = F.col("gram").bitwiseAND(F.lit(_TEXT >> 8))
+    endings = seen.groupBy(ending.alias("ending")).agg(F.count(F.lit(1)).alias("n"))
+    before = F.shiftright("ending", 8)
+    return endings.join(endings.groupBy(before.alias("before")).agg(F.sum("n").alias("all")), before == F.col("before")).select(
+        "ending", (F.col("n") / F.col("all")).alias("shared"))
 
 
 class Scores(NamedTuple):
-    """Scores of some expressions, in order of the expressions."""
+    """What each expression says for the classes, in order of the expressions, and what its first
+    four bytes say where the expression itself is unknown."""
     grams: np.ndarray
     values: np.ndarray  # expressions x scores
+    contexts: np.ndarray
+    fallback: np.ndarray  # contexts x scores
+    sizes: np.ndarray  # bytes by script-bearing last byte and class, in the sample
 
     def of(self, grams: np.ndarray) -> np.ndarray:
-        """The scores of ``grams``; expressions that are not in the table score 0."""
-        if not len(self.grams):
-            return np.zeros((len(grams), self.values.shape[1]), np.float32)
-        at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
-        return np.where((self.grams[at] == grams)[:, None], self.values[at], np.float32(0))
-
-
-def score_table(scores: DataFrame, width: int) -> DataFrame:
-    """Write (gram, values ARRAY<DOUBLE>) as a table of one row per expression, with the columns
-    v0, v1 and so on. It grows with the corpus and stays in Spark."""
-    return cut_lineage(scores.select("gram", *[F.col("values")[i].cast("float").alias(f"v{i}") for i in range(width)]))
-
-
-def map_with_scores(texts: DataFrame, scores: DataFrame, run: Callable[[pa.Table, Scores], pa.Table],
-                    schema: str) -> DataFrame:
-    """Apply ``run`` to all rows of ``texts`` (doc_id, text), in chunks of about ``CHUNK``
-    characters, each with the scores of the expressions that occur in it. Every expression is
-    looked up once per chunk by a join, so no task holds the whole table."""
-    size = texts.agg(F.sum(F.char_length("text"))).first()[0] or 0
-    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // CHUNK + 1)).cast("int")
-    dealt = texts.select("doc_id", "text", chunk.alias("chunk")).repartition("chunk")
-    names = [c for c in scores.columns if c != "gram"]
-
-    def occurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, np.ndarray] = {}
-        for batch in batches:
-            rows, chunks = [t or "" for t in batch["text"].to_pylist()], batch["chunk"].to_numpy()
-            for c in np.unique(chunks).tolist():
-                own = [rows[i] for i in np.flatnonzero(chunks == c)]
-                for a, b in groups_by_size(own, GROUP):
-                    new = np.unique(sequences(letters(own[a:b], ORDER)[0]))
-                    held[c] = np.union1d(held[c], new) if c in held else new
-        for c, grams in held.items():
-            for i in range(0, len(grams), 1 << 16):
-                some = grams[i:i + (1 << 16)]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), c, np.int32)), pa.array(some)],
-                                                 ["chunk", "gram"])
-
-    def with_table(left: pa.Table, right: pa.Table) -> pa.Table:
-        right = right.sort_by("gram")
-        values = np.stack([right[n].to_numpy() for n in names], axis=1)
-        return run(left, Scores(right["gram"].to_numpy(), values))
-
-    known = dealt.mapInArrow(occurring, "chunk int, gram bigint").join(scores, "gram")
-    return dealt.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(with_table, schema)
+        """The scores of ``grams``; those whose context is unknown score 0."""
+        out = np.zeros((len(grams), self.values.shape[1]), np.float32)
+        if len(self.grams):
+            for keys, table, asked in ((self.contexts, self.fallback, grams >> 8), (self.grams, self.values, grams)):
+                at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+                found = keys[at] == asked
+                out[found] = table[at[found]]
+        return out
+
+    def compared(self, how: Callable[[np.ndarray], np.ndarray]) -> Scores:
+        """The same with ``how`` applied to the log-probabilities of the classes."""
+        return self._replace(values=how(self.values).astype(np.float32), fallback=how(self.fallback).astype(np.float32))
+
+
+def fit_models(sample: DataFrame, corpus: DataFrame, classes: int) -> Scores:
+    """Log-probabilities of all expressions of ``sample`` (text, kind) in each of ``classes``
+    classes. They come to the driver, so the sample must be bounded; ``corpus`` need not be."""
+    counts = count_sequences(sample)
+    ending = F.col("gram").bitwiseAND(F.lit(_TEXT >> 8))
+    rows = counts.join(shared_predictions(corpus), ending == F.col("ending")).select("gram", "kind", "n", "shared").toArrow()
+    return smoothed(*(rows[c].to_numpy() for c in ("gram", "kind", "n", "shared")), classes)
+
+
+def smoothed(gram: np.ndarray, kind: np.ndarray, n: np.ndarray, shared: np.ndarray, classes: int) -> Scores:
+    """Kneser-Ney: each class discounts its counts and gives what that frees to the shared
+    prediction. A class that has not seen the context uses the shared prediction alone."""
+    grams, first, at = np.unique(gram, return_index=True, return_inverse=True)
+    counts = np.zeros((len(grams), classes))
+    counts[at, kind] = n
+    contexts, at = np.unique(grams >> 8, return_inverse=True)
+    seen, different = np.zeros((2, len(contexts), classes))
+    np.add.at(seen, at, counts)
+    np.add.at(different, at, counts > 0)
+    freed = np.where(seen > 0, DISCOUNT * different / np.maximum(seen, 1), 1.0)
+    own = np.maximum(counts - DISCOUNT, 0) / np.maximum(seen[at], 1)
+    sizes = np.zeros((256, classes))
+    np.add.at(sizes, grams & 255, counts)
+    return Scores(grams, np.log(own + freed[at] * shared[first][:, None]), contexts, np.log(freed), sizes)

@@ -8,18 +8,18 @@ pays a penalty for it, so a borrowed word does not cut a sentence in two.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from mazorca.llm.byte_models import (GROUP, ORDER, Scores, count_sequences, letters, log_probabilities,
-                                     map_with_scores, score_table, sequences)
-from mazorca.llm.tables import cut_lineage, groups_by_size, held_out, table, texts_of
+from mazorca.llm.byte_models import GROUP, ORDER, Scores, fit_models, letters, sequences
+from mazorca.llm.tables import groups_by_size, held_out, table, texts_of
 
 SWITCH_PENALTY = 25.0  # log-likelihood that a change of language must gain
-MAX_LANGUAGES = 200
+PER_LANGUAGE = 2000  # documents of each language that its model is fitted on, at most
 UNKNOWN = "und"
 # Scripts by the first byte of a letter's UTF-8 form; a later entry wins within a word.
 SCRIPTS = {"latin": (0x61, 0xCD), "greek": (0xCE, 0xCF), "cyrillic": (0xD0, 0xD4), "armenian": (0xD5, 0xD5),
@@ -34,34 +34,34 @@ _NOT_USED = -20.0
 
 class LanguageModel(NamedTuple):
     names: list[str]
-    table: DataFrame  # score of every expression of the corpus in each language
+    table: Scores  # score of the sample's expressions in each language
     scripts: np.ndarray  # 0 where a language uses a script, else a negative score
 
 
-def fit(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text") -> LanguageModel:
-    """Fit the models on all documents with a language outside the held-out fold. More than
-    ``MAX_LANGUAGES`` different labels are an error rather than a wrong answer."""
+def fit(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text",
+        per_language: int = PER_LANGUAGE) -> LanguageModel:
+    """Fit one model for each language on at most ``per_language`` documents, picked by a hash of
+    their ids, so rare languages keep all of theirs. The shared counts cover all documents that
+    have a language and lie outside the held-out fold; others are never learned from."""
     known = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     known = known.filter(F.col("lang").isNotNull() & ~held_out())
-    names = [r[0] for r in known.select("lang").distinct().orderBy("lang").limit(MAX_LANGUAGES + 1).collect()]
-    if len(names) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit("language")), "doc_id")
+    picked = known.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).filter(
+        F.col("place") <= per_language).select("doc_id", "lang").distinct().toArrow()  # bounded for each language
+    names = sorted(set(picked["lang"].to_pylist()))
     if not names:
-        none = docs.sparkSession.range(0).select(F.col("id").alias("gram"), F.lit(0.0).cast("float").alias("v0"))
-        return LanguageModel([], none, np.zeros((len(SCRIPTS) + 1, 0)))
-    kinds = range(len(names))
-    kind = F.array_position(F.array(*map(F.lit, names)), F.col("lang")) - 1
-    counts = cut_lineage(count_sequences(known.select("text", kind.alias("kind"))))
-    logp = log_probabilities(counts, kinds)
-    mean = sum((F.col("logp")[i] for i in kinds), F.lit(0.0)) / len(names)
-    scores = logp.select("gram", F.transform("logp", lambda x: x - mean).alias("values"))
+        none = np.zeros((0, 0))
+        return LanguageModel([], Scores(np.zeros(0), none, np.zeros(0), none, none), np.zeros((len(SCRIPTS) + 1, 0)))
+    kinds = pa.array(map({name: i for i, name in enumerate(names)}.get, picked["lang"].to_pylist()), pa.int32())
+    chosen = F.broadcast(docs.sparkSession.createDataFrame(picked.append_column("kind", kinds)))
+    models = fit_models(known.join(chosen, ["doc_id", "lang"]).select("text", "kind"), known, len(names))
     use = np.zeros((len(SCRIPTS) + 1, len(names)))
-    for byte, k, n in counts.groupBy(F.col("gram").bitwiseAND(F.lit(255)), "kind").agg(F.sum("n")).collect():
-        use[_SCRIPT_OF[byte], k] += n
+    np.add.at(use, _SCRIPT_OF, models.sizes)
     rare = use < 0.005 * use.sum(axis=0)
     rare[0] = False
     rare[rare.all(axis=1)] = False
-    return LanguageModel(names, score_table(scores, len(names)), np.where(rare, _NOT_USED, 0.0))
+    return LanguageModel(names, models.compared(lambda logs: logs - logs.mean(axis=1, keepdims=True)),
+                         np.where(rare, _NOT_USED, 0.0))
 
 
 def viterbi(scores: np.ndarray, penalty: float) -> np.ndarray:
@@ -144,16 +144,19 @@ def languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", tex
     names, script_scores = model.names, model.scripts
     spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())]))
 
-    def run(rows: pa.Table, known: Scores) -> pa.Table:
-        found = label_texts([t or "" for t in rows["text"].to_pylist()], names, known, script_scores, penalty)
-        langs, scores, parts = zip(*found) if found else ((), (), ())
-        parts = [[{"start": s, "end": e, "lang": x} for s, e, x in p] for p in parts]
-        return pa.table([rows["doc_id"], pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
-                         pa.array(parts, spans)], ["doc_id", "lang_pred", "score", "spans"])
+    known = docs.sparkSession.sparkContext.broadcast(model.table)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = label_texts([t or "" for t in batch["text"].to_pylist()], names, known.value, script_scores, penalty)
+            langs, scores, parts = zip(*found) if found else ((), (), ())
+            parts = [[{"start": s, "end": e, "lang": x} for s, e, x in p] for p in parts]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
+                                              pa.array(parts, spans)], ["doc_id", "lang_pred", "score", "spans"])
 
     kind = source.schema["doc_id"].dataType.simpleString()
-    return map_with_scores(source, model.table, run, f"doc_id {kind}, lang_pred string, score double, "
-                                                     "spans array<struct<start:int,end:int,lang:string>>")
+    return source.mapInArrow(run, f"doc_id {kind}, lang_pred string, score double, "
+                                  "spans array<struct<start:int,end:int,lang:string>>")
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

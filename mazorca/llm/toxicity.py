@@ -4,38 +4,39 @@ One Kneser-Ney model is fitted on texts labelled toxic, the other on ordinary on
 rare in both falls back to counts shared by all documents. A text is compared passage by
 passage: the difference of its log-likelihoods under the two models, divided by the length
 of the passage, so that a long text can neither hide a few toxic words nor collect a high
-score from many harmless ones. The most toxic passage and the mean over the text are turned
-into a probability by a small logistic regression.
+score from many harmless ones. The most toxic passage, the mean over the text and its most
+toxic word are turned into a probability by a small logistic regression.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from mazorca.llm.byte_models import (GROUP, ORDER, Scores, count_sequences, letters, log_probabilities,
-                                     map_with_scores, score_table, sequences)
+from mazorca.llm.byte_models import GROUP, ORDER, Scores, fit_models, letters, sequences
 from mazorca.llm.labelled import fit_logistic, labelled_sample, probability
-from mazorca.llm.tables import cut_lineage, groups_by_size, held_out, table, texts_of
+from mazorca.llm.tables import groups_by_size, held_out, table, texts_of
 
 PER_CLASS = 4000  # labelled documents of each kind that the models are fitted on, at most
 PASSAGE = 40  # bytes
 TOXIC_FROM = 0.5
-_OTHER, _ORDINARY, _TOXIC = 0, 1, 2
+_FEATURES = ["passage", "mean", "word"]
 
 
 class ToxicityModel(NamedTuple):
-    ratios: DataFrame  # log-likelihood ratio of every expression of the corpus
+    ratios: Scores  # log-likelihood ratios of the sample's expressions
     weights: np.ndarray
 
 
 def features(texts: list[str], ratios: Scores) -> np.ndarray:
-    """Length-normalised log-likelihood differences of each text: its most toxic passage and
-    its mean. Texts shorter than a passage count as one; empty texts give zeros."""
-    out = np.zeros((len(texts), 2))
+    """Log-likelihood differences of each text: its most toxic passage and its mean, both
+    normalised by length, and its most toxic word. Texts shorter than a passage count as one; texts
+    without letters give zeros."""
+    out = np.zeros((len(texts), 3))
     for a, b in groups_by_size(texts, GROUP):
         data, starts, ends = letters(texts[a:b], PASSAGE)
         each = np.zeros(len(data))
@@ -46,20 +47,28 @@ def features(texts: list[str], ratios: Scores) -> np.ndarray:
         filled = ends > starts
         out[a:b, 0] = np.where(filled, best, 0)
         out[a:b, 1] = np.where(filled, (total[ends] - total[starts]) / np.maximum(ends - starts, PASSAGE), 0)
+        edges = np.flatnonzero(np.diff(data != 32, prepend=False))
+        if len(edges):
+            word, stop = edges[::2], edges[1::2]
+            owner = np.searchsorted(starts, word, side="right") - 1
+            first = np.flatnonzero(np.diff(owner, prepend=-1))
+            out[a + owner[first], 2] = np.maximum.reduceat(total[stop + 1] - total[word], first)
     return out
 
 
-def _with_features(texts: DataFrame, ratios: DataFrame, weights: np.ndarray | None) -> DataFrame:
-    """doc_id with the score, or with the two features where there are no weights yet."""
-    names = ["score"] if weights is not None else ["passage", "mean"]
+def _with_features(texts: DataFrame, ratios: Scores, weights: np.ndarray | None) -> DataFrame:
+    """doc_id with the score, or with the features where there are no weights yet."""
+    names = ["score"] if weights is not None else _FEATURES
+    known = texts.sparkSession.sparkContext.broadcast(ratios)
 
-    def run(rows: pa.Table, known: Scores) -> pa.Table:
-        x = features([t or "" for t in rows["text"].to_pylist()], known)
-        columns = [probability(x, weights)] if weights is not None else [x[:, 0], x[:, 1]]
-        return pa.table([rows["doc_id"], *map(pa.array, columns)], ["doc_id", *names])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = features([t or "" for t in batch["text"].to_pylist()], known.value)
+            columns = [probability(x, weights)] if weights is not None else list(x.T.copy())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, columns)], ["doc_id", *names])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return map_with_scores(texts, ratios, run, f"doc_id {kind}, " + ", ".join(f"{n} double" for n in names))
+    return texts.mapInArrow(run, f"doc_id {kind}, " + ", ".join(f"{n} double" for n in names))
 
 
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id",
@@ -69,17 +78,13 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: st
     The shared counts cover the texts of all documents."""
     sample = F.broadcast(labelled_sample(labels, label_col, per_class))
     texts = texts_of(docs, id_col, text_col)
-    marked = texts.join(sample, F.col("doc_id") == F.col("sample_id"), "left")
-    kind = F.when(F.col("part") < 3, F.col("label") + _ORDINARY).otherwise(_OTHER)
-    counts = cut_lineage(count_sequences(marked.select("text", F.coalesce(kind, F.lit(_OTHER)).alias("kind"))))
-    logp = log_probabilities(counts, [_ORDINARY, _TOXIC])
-    ratio = logp.select("gram", F.array(F.col("logp")[1] - F.col("logp")[0]).alias("values"))
-    ratios = score_table(ratio, 1)
-    rest = texts.join(sample.filter("part = 3"), F.col("doc_id") == F.col("sample_id")).select("doc_id", "text")
-    rows = _with_features(rest, ratios, None).join(sample, F.col("doc_id") == F.col("sample_id")).select(
-        "doc_id", "label", "passage", "mean").dropDuplicates(["doc_id"]).collect()
-    x = np.array([(r.passage, r.mean) for r in sorted(rows)]).reshape(-1, 2)
-    return ToxicityModel(ratios, fit_logistic(x, np.array([r.label for r in sorted(rows)])))
+    marked = texts.join(sample, F.col("doc_id") == F.col("sample_id"))
+    models = fit_models(marked.filter("part < 3").select("text", F.col("label").alias("kind")), texts, 2)
+    ratios = models.compared(lambda logs: logs[:, 1:] - logs[:, :1])
+    rest = marked.filter("part = 3").select(F.struct("doc_id", "label").alias("doc_id"), "text")
+    rows = sorted((*r.doc_id, *(r[n] for n in _FEATURES)) for r in _with_features(rest, ratios, None).collect())
+    x = np.array([r[2:] for r in rows]).reshape(-1, len(_FEATURES))
+    return ToxicityModel(ratios, fit_logistic(x, np.array([r[1] for r in rows])))
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

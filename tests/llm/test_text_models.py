@@ -2,8 +2,11 @@
 
 All texts, names and secrets are made up for these tests."""
 
+import math
 import os
 import random
+from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -187,23 +190,40 @@ def test_languages_and_a_switch_inside_a_text(spark):
     assert found[901].lang_pred == found[902].lang_pred == "und"
 
 
-def test_every_expression_keeps_its_own_score(spark, monkeypatch):
-    monkeypatch.setattr(byte_models, "CHUNK", 50)
-    pack = lambda word: int.from_bytes(word.encode(), "big")
-    first = pack("river")
-    # far apart and close together, and equal after division by a number near a million
-    scored = {first: 1.5, first + 1_048_573: -2.0, pack("birds"): 3.0, pack("birdt"): 0.25}
-    table = byte_models.score_table(spark.createDataFrame([(g, [v]) for g, v in scored.items()], "gram BIGINT, values ARRAY<DOUBLE>"), 1)
-
-    def run(rows, known):
-        import pyarrow as pa
-
-        grams = [byte_models.sequences(byte_models.letters([t or ""], byte_models.ORDER)[0]) for t in rows["text"].to_pylist()]
-        return pa.table([rows["doc_id"], pa.array([float(known.of(g).sum()) for g in grams])], ["doc_id", "sum"])
-
-    texts = ["river", "birds birds", "birdt river", None, "", "other"] * 20
-    found = byte_models.map_with_scores(docs(spark, texts).select("doc_id", "text"), table, run, "doc_id bigint, sum double")
-    assert [r["sum"] for r in found.orderBy("doc_id").collect()] == [1.5, 6.0, 1.75, 0, 0, 0] * 20
+def test_models_equal_kneser_ney_by_its_formula(spark):
+    r = random.Random(8)
+    texts = [(" ".join(r.choice(["river", "rivet", "rose", "añil", "sol", "x"]) for _ in range(12)), i % 3) for i in range(30)]
+    texts += [(None, 2), ("", 0), ("driver drives", 2)]
+    corpus = spark.createDataFrame(texts, "text STRING, kind INT")
+    known = byte_models.fit_models(corpus.filter("kind < 2"), corpus, 2)
+    pieces = lambda rows, size: [d[i:i + size] for t, _ in rows for d in [bytes(byte_models.letters([t or ""], 5)[0])]
+                                 for i in range(len(d) - size)]
+    seen = set(pieces(texts, 5))
+    counts = [Counter(pieces([t for t in texts if t[1] == k], 5)) for k in (0, 1)]
+
+    def logp(k, gram):
+        ending = {g[:1] for g in seen if g[1:] == gram[1:]}
+        shared = len(ending) / sum(g[1:4] == gram[1:4] for g in seen)
+        context = {g: n for g, n in counts[k].items() if g[:4] == gram[:4]}
+        if not context:
+            return math.log(shared)
+        total = sum(context.values())
+        return math.log(max(context.get(gram, 0) - 0.75, 0) / total + 0.75 * len(context) / total * shared)
+
+    pack = lambda gram: int.from_bytes(gram, "big")
+    for gram in seen:
+        ratio = known.compared(lambda x: x[:, 1:] - x[:, :1]).of(np.array([pack(gram)]))[0, 0]
+        assert ratio == pytest.approx(logp(1, gram) - logp(0, gram), abs=1e-5)
+
+
+def test_token_digests_cover_whole_texts(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found = {x.doc_id: tuple(x)[1:] for x in bpe_codec.token_digests(docs(spark, ODD)).collect()}
+    for i, text in enumerate(ODD):
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        digests = [sha256(s.encode()).hexdigest() for s in (",".join(map(str, ids)), tokenizer.decode(ids, skip_special_tokens=False))]
+        assert found[i] == (len(ids), *digests)
 
 
 def test_viterbi_equals_trying_every_path():
