@@ -30,6 +30,13 @@ def _trim_ws(c: Column) -> Column:
     return F.btrim(c, F.lit(WHITESPACE))
 
 
+def comma_double_or_zero(c) -> Column:
+    """The export-feed measure as DOUBLE, for values that are stored but not summed: numbers of
+    any length keep their value, also those that the exact type has no room for."""
+    t = F.translate(_trim_ws(_col(c)), ",.", ".")
+    return F.coalesce(F.when(t.rlike(_PLAIN_DOT), t.try_cast("double")), F.lit(0.0))
+
+
 def grouped_number(c, trim: bool = False) -> Column:
     """``1.234,5`` style text to an exact decimal: every '.' is deleted and ',' is the
     decimal mark. Anything that is not then a plain decimal number gives null."""

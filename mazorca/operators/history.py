@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from mazorca.functions.numbers import comma_decimal_or_zero
+from mazorca.functions.numbers import comma_double_or_zero
 from mazorca.operators.batches import BatchLog
 from mazorca.plans.common import source
 from mazorca.session import list_names, scratch_dir
 
-ARRIVALS = "id_exportacion BIGINT, recibido TIMESTAMP_NTZ, fob DECIMAL(38,10), peso DECIMAL(38,10), id_pais BIGINT, id_periodo BIGINT"
+ARRIVALS = "id_exportacion BIGINT, recibido TIMESTAMP_NTZ, fob DOUBLE, peso DOUBLE, id_pais BIGINT, id_periodo BIGINT"
 MOST_LAYERS = 16
 _VALUES = ["fob", "peso", "id_pais", "id_periodo"]
 
@@ -29,7 +29,7 @@ def _one_per_arrival(rows: DataFrame) -> DataFrame:
 
 def arrivals_of(feed: DataFrame) -> DataFrame:
     return _one_per_arrival(feed.select(
-        "id_exportacion", "recibido", comma_decimal_or_zero("fob").alias("fob"), comma_decimal_or_zero("peso").alias("peso"),
+        "id_exportacion", "recibido", comma_double_or_zero("fob").alias("fob"), comma_double_or_zero("peso").alias("peso"),
         F.coalesce("id_pais", F.lit(0)).cast("long").alias("id_pais"), F.col("id_periodo").cast("long")))
 
 
@@ -41,7 +41,7 @@ def versions_of(arrivals: DataFrame) -> DataFrame:
     until = F.lead("recibido").over(one)
     return opened.select(
         "id_exportacion", F.row_number().over(one).alias("version"), "id_pais", "id_periodo",
-        F.col("peso").cast("double").alias("peso_t_miles"), F.col("fob").cast("double").alias("fob_usd_miles"),
+        F.col("peso").alias("peso_t_miles"), F.col("fob").alias("fob_usd_miles"),
         F.col("recibido").alias("valido_desde"), until.alias("valido_hasta"), until.isNull().alias("vigente"))
 
 

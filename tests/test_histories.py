@@ -113,7 +113,8 @@ def test_supply_balance_keeps_years_of_either_side(spark):
 DAY = [dt.datetime(2024, 1, d) for d in range(1, 9)]
 FEED = [(1, 5, 10, "1", "2", "a", DAY[0]), (1, 5, 10, "1,0", "2", "c", DAY[2]), (1, 5, 10, "1", "9", "b", DAY[1]),
         (1, 6, 10, "1", "9", "d", DAY[3]), (1, 5, 10, "1", "9", "d", DAY[3]), (2, None, 11, "x", None, "a", DAY[0]),
-        (2, 0, 11, "0", "n/d", "d", DAY[3]), (3, 1, 1, "1", "1", "b", DAY[1]), (3, 1, 1, "1", "1", "b", DAY[1])]
+        (2, 0, 11, "0", "n/d", "d", DAY[3]), (3, 1, 1, "1", "1", "b", DAY[1]), (3, 1, 1, "1", "1", "b", DAY[1]),
+        (4, 1, 1, "0,12345678901", "7" * 29, "c", DAY[2])]  # longer than an exact amount can be
 
 
 def versions_py(rows):
