@@ -31,3 +31,9 @@ def month_index(anio, mes_num) -> Column:
     y = F.col(anio) if isinstance(anio, str) else anio
     m = F.col(mes_num) if isinstance(mes_num, str) else mes_num
     return y.cast("int") * 12 + m.cast("int") - 1
+
+
+def month_of_index(idx) -> Column:
+    """First day of a month given as months since year 0, the inverse of :func:`month_index`."""
+    i = F.col(idx) if isinstance(idx, str) else idx
+    return month_start(F.floor(i / 12), F.pmod(i, F.lit(12)) + 1)

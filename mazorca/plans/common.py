@@ -9,6 +9,8 @@ from mazorca.sources.tables import read_table
 SOURCE_COLUMNS = {
     "paises": ["id_pais", "nombre_pais"],
     "periodos": ["id_periodo", "mes", "anio"],
+    "partidas_exportacion": ["id_exportacion", "partida"],
+    "arancel": ["codigo", "descripcion"],
     "exportaciones_pais": ["id_exportacion", "id_pais", "id_periodo", "peso", "fob", "archivo", "recibido"],
     "lineas_precios": ["archivo", "linea", "contenido"],
     "lineas_productos": ["archivo", "linea", "contenido"],
