@@ -76,7 +76,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   containment: float = CONTAINMENT) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, with all their columns."""
+    """The rows of ``docs`` that hold no benchmark item, with all their columns. Of different texts
+    under one id, only those with an item go."""
     key = free_name(docs, "leak_key")
     keyed = with_key(docs, key, id_col, text_col)
     leaks = leaked_items(keyed, benchmark, key, text_col, containment=containment)

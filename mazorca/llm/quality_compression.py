@@ -1,6 +1,6 @@
 """Text quality by compression.
 
-Two zstandard dictionaries are filled with text labelled good and text labelled bad. A
+Two zstandard dictionaries are trained on text labelled good and text labelled bad. A
 text that resembles the good examples compresses better with the first one. The difference
 of the two compressed sizes, divided by their sum, is turned into a probability by a small
 logistic regression. Texts are compressed in blocks of a few KB, each on its own, so the
@@ -16,13 +16,14 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from mazorca.llm.labelled import fit_logistic, labelled_sample, probability
-from mazorca.llm.tables import held_out, table, texts_of
+from mazorca.llm.tables import cut_lineage, held_out, table, texts_of
 
 BLOCK = 2048  # bytes compressed at a time
 PER_CLASS = 2000  # labelled documents of each kind that the model is fitted on, at most
+DICTIONARY_BLOCKS = 2000  # blocks of their texts that each dictionary is trained on, at most
 DICTIONARY_BYTES = 112 * 1024
 GOOD_FROM = 0.3  # scores from here on count as good
 
@@ -38,7 +39,7 @@ class QualityModel:
 def _compressors(good: bytes, bad: bytes) -> list[zstandard.ZstdCompressor]:
     out = []
     for content in (good, bad):
-        words = zstandard.ZstdCompressionDict(content or b" " * 16, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        words = zstandard.ZstdCompressionDict(content or b" " * 16, dict_type=zstandard.DICT_TYPE_AUTO)
         words.precompute_compress(level=3)
         out.append(zstandard.ZstdCompressor(dict_data=words, write_content_size=False, write_dict_id=False))
     return out
@@ -56,27 +57,49 @@ def features(text: str | None, good: bytes, bad: bytes) -> tuple[float, float, f
     return (with_bad - with_good) / (with_bad + with_good), rate, rate * rate
 
 
-def _dictionary(texts: list[str]) -> bytes:
-    """Equal shares of all texts, up to the dictionary's size."""
-    share = DICTIONARY_BYTES // max(1, len(texts))
-    return b"".join(t.encode("utf-8", "surrogatepass")[:share] for t in texts)
+def _dictionary(blocks: list[bytes]) -> bytes:
+    """What the blocks have in common, or the blocks themselves if they are too few to train on."""
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, blocks, k=64, d=8).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(blocks)[:DICTIONARY_BYTES]
+
+
+def _blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(label, place, block) for every block of every text, ``place`` being its mark for sampling."""
+    for batch in batches:
+        for doc_id, label, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "label", "text"))):
+            data = (text or "").encode("utf-8", "surrogatepass")
+            blocks = [data[i:i + BLOCK] for i in range(0, len(data), BLOCK)]
+            places = [f"{doc_id}/{i}" for i in range(len(blocks))]
+            yield pa.RecordBatch.from_arrays([pa.array([label] * len(blocks), pa.int32()), pa.array(places, pa.string()),
+                                              pa.array(blocks, pa.binary())], ["label", "place", "block"])
 
 
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id",
         text_col: str = "text", per_class: int = PER_CLASS) -> QualityModel:
     """Fit the model on at most ``per_class`` good and ``per_class`` bad documents outside the
-    held-out fold. Each gives one random stretch of ``2 * BLOCK`` characters, so what reaches
-    the driver has a fixed largest size. Half of them fill the dictionaries, the others
-    calibrate the score."""
+    held-out fold. The whole texts of half of them are cut into blocks, of which each dictionary
+    is trained on at most ``DICTIONARY_BLOCKS``, picked by hash from anywhere in the texts. The
+    other half calibrates the score. Blocks and sizes reach the driver, whole texts don't."""
     sample = F.broadcast(labelled_sample(labels, label_col, per_class))
-    size = 2 * BLOCK
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.char_length("text") - size + 1, F.lit(1))) + 1
     rows = texts_of(docs, id_col, text_col).join(sample, F.col("doc_id") == F.col("sample_id")).select(
-        "doc_id", "label", "part", F.col("text").substr(start.cast("int"), F.lit(size)).alias("text"))
-    rows = sorted(rows.dropDuplicates(["doc_id"]).collect())
-    good, bad = (_dictionary([r.text or "" for r in rows if r.label == y and r.part < 2]) for y in (1, 0))
-    rest = [r for r in rows if r.part >= 2]
-    x = np.array([features(r.text, good, bad) for r in rest]).reshape(-1, 3)
+        "doc_id", F.col("label").cast("int").alias("label"), "part", "text")
+    rows = cut_lineage(rows.dropDuplicates(["doc_id"]))
+    order = Window.partitionBy("label").orderBy(F.xxhash64("place"), "place")
+    blocks = rows.filter("part < 2").mapInArrow(_blocks_of, "label int, place string, block binary").withColumn(
+        "nth", F.row_number().over(order)).filter(F.col("nth") <= DICTIONARY_BLOCKS).collect()
+    good, bad = (_dictionary([bytes(r.block) for r in sorted(blocks, key=lambda r: r.nth) if r.label == y]) for y in (1, 0))
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = [features(t.as_py(), good, bad) for t in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["label"], pa.array(x, pa.list_(pa.float64()))],
+                                             ["doc_id", "label", "x"])
+
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    rest = sorted(rows.filter("part >= 2").mapInArrow(measured, f"doc_id {kind}, label int, x array<double>").collect())
+    x = np.array([r.x for r in rest]).reshape(-1, 3)
     return QualityModel(good, bad, tuple(fit_logistic(x, np.array([r.label for r in rest]))))
 
 

@@ -117,7 +117,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group, the document with the
-    smallest id stays, once even if its row is repeated, with all its columns. A document
+    smallest id stays, once even if its row is repeated, with all its columns. Unrelated texts
+    under one id are different documents and both stay. A document
     with a null id goes by a large number made from its text, so it stays only where its
     group has no document with an id. Ids are integers."""
     key = free_name(docs, "group_key")

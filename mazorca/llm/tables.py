@@ -43,10 +43,12 @@ def free_name(df: DataFrame, base: str) -> str:
 
 
 def with_key(df: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``df`` with a BIGINT column ``key``: the id, or where it is null a number above any
-    usual id that is made from the text."""
-    from_text = F.xxhash64(text_col).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
-    return df.withColumn(key, F.coalesce(F.col(id_col).cast("long"), from_text))
+    """``df`` with a column ``key`` that tells documents apart, also different texts under one id:
+    the id, or where it is null a number above any usual id, and a hash of the text. Keys sort by
+    id first. Only rows with the same id and text share a key."""
+    mark = F.xxhash64(text_col)
+    from_text = mark.bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    return df.withColumn(key, F.struct(F.coalesce(F.col(id_col).cast("long"), from_text).alias("id"), mark.alias("mark")))
 
 
 def broadcast_below(df: DataFrame, rows: int) -> DataFrame:

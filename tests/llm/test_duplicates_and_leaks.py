@@ -52,6 +52,16 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     assert simhash_dedup.near_duplicate_groups(df.limit(0)).count() == 0
 
 
+def test_different_texts_under_one_id_are_judged_apart(spark):
+    one, two, item = (" ".join(words(s, 60)) for s in (21, 22, 23))
+    df = docs(spark, [one, two, one, f"{two} {item}"], [7, 7, 8, 9])
+    kept = simhash_dedup.keep_one_per_group(df).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([(7, one), (7, two), (9, f"{two} {item}")])
+    bench = spark.createDataFrame([(1, one)], "item_id BIGINT, text STRING")
+    left = decontamination.without_leaks(df, bench).collect()
+    assert sorted((r.doc_id, r.text) for r in left) == sorted([(7, two), (9, f"{two} {item}")])
+
+
 def test_every_close_pair_shares_a_grid_cell():
     masks = [m & (2 ** 64 - 1) for m in simhash_dedup.grid_masks()]
     r = random.Random(3)

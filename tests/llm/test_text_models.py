@@ -159,9 +159,22 @@ def plain(r):
     return " ".join(r.choice("the house stands near a river and old trees grow there while birds sing".split()) for _ in range(60))
 
 
-def test_every_good_text_has_a_share_of_the_dictionary():
-    words = quality_compression._dictionary([f"<{i}>" + "x" * 300 for i in range(1000)])
-    assert all(b"<%d>" % i in words for i in range(1000)) and len(words) <= quality_compression.DICTIONARY_BYTES
+def test_dictionaries_learn_from_all_documents_and_whole_texts(spark):
+    # Made up: random letters, with one phrase per document group far behind the start of the text.
+    import random
+
+    r = random.Random(5)
+    noise = lambda n: "".join(r.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(n))
+    phrases = [noise(60) for _ in range(8)]
+    rows = [(i, noise(9000) + " ".join([phrases[i % 8]] * 3) + noise(500), i // 8 % 2) for i in range(800)]
+    docs = spark.createDataFrame([x[:2] for x in rows], "doc_id BIGINT, text STRING")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id BIGINT, quality INT")
+    model = quality_compression.fit(docs, labels)
+    for words in (model.good, model.bad):
+        assert len(words) <= quality_compression.DICTIONARY_BYTES
+        for p in phrases:  # training may start a stretch in the middle of a phrase
+            assert sum(p[i:i + 8].encode() in words for i in range(53)) >= 40
+    assert quality_compression.fit(docs, labels) == model
 
 
 def test_quality_and_toxicity_on_held_out_rows(spark):
