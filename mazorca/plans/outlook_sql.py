@@ -9,8 +9,10 @@ keys AS (SELECT pais, anio FROM y UNION SELECT pais, anio + 1 FROM y),
 p AS (SELECT k.pais, k.anio, coalesce(a.q, 0) AS q0, coalesce(a.f, 0) AS f0, coalesce(b.q, 0) AS q1, coalesce(b.f, 0) AS f1
       FROM keys k LEFT JOIN y a ON a.pais = k.pais AND a.anio = k.anio - 1 LEFT JOIN y b ON b.pais = k.pais AND b.anio = k.anio
       WHERE k.anio IN (SELECT anio FROM y) AND k.anio - 1 IN (SELECT anio FROM y))
-SELECT pais, anio, f0, f1, CASE WHEN q0 > 0 AND q1 > 0 THEN (q1 - q0) * f0 / q0 ELSE 0 END,
-  CASE WHEN q0 > 0 AND q1 > 0 THEN f1 - q1 * f0 / q0 ELSE 0 END, CASE WHEN q0 > 0 AND q1 > 0 THEN 0 ELSE f1 - f0 END
+SELECT pais AS id_pais, anio, f0 AS fob_anterior, f1 AS fob_actual,
+  CASE WHEN q0 > 0 AND q1 > 0 THEN (q1 - q0) * f0 / q0 ELSE 0 END AS efecto_peso,
+  CASE WHEN q0 > 0 AND q1 > 0 THEN f1 - q1 * f0 / q0 ELSE 0 END AS efecto_valor,
+  CASE WHEN q0 > 0 AND q1 > 0 THEN 0 ELSE f1 - f0 END AS efecto_entrada
 FROM p"""
 
 _CODED_EXPORTS_SQL = CURRENT_EXPORTS_SQL + """,
@@ -29,8 +31,8 @@ sold AS (
 
 DESTINATION_CATEGORY_EXPORTS_SQL = "WITH " + _CODED_EXPORTS_SQL + """,
 s AS (SELECT pais, anio, categoria, sum(fob_v) AS f, sum(peso_v) AS q, count(*) AS n FROM sold GROUP BY ALL)
-SELECT pais, anio, categoria, nombre_pais, CAST(f AS DOUBLE), CAST(q AS DOUBLE), n,
-  CAST(f AS DOUBLE) / nullif(CAST(sum(f) OVER (PARTITION BY pais, anio) AS DOUBLE), 0)
+SELECT pais AS id_pais, anio, categoria, nombre_pais, CAST(f AS DOUBLE) AS fob_usd_miles, CAST(q AS DOUBLE) AS peso_t_miles,
+  n AS registros, CAST(f AS DOUBLE) / nullif(CAST(sum(f) OVER (PARTITION BY pais, anio) AS DOUBLE), 0) AS cuota
 FROM s LEFT JOIN paises ON id_pais = pais"""
 
 EXPORT_PRICE_INDEX_SQL = "WITH RECURSIVE " + _CODED_EXPORTS_SQL + """,
@@ -47,4 +49,4 @@ t AS (SELECT i.categoria, i.anio, coalesce(any_value(n), 0) AS n, any_value(enla
 c AS (SELECT *, CAST(100 AS DOUBLE) AS indice FROM t WHERE enlace IS NULL
       UNION ALL SELECT t.*, c.indice * t.enlace FROM c JOIN t ON t.categoria = c.categoria AND t.anio = c.anio + 1
       WHERE t.enlace IS NOT NULL)
-SELECT categoria, anio, n, enlace, indice, cobertura FROM c"""
+SELECT categoria, anio, n AS articulos, enlace, indice, cobertura FROM c"""
