@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from mazorca.functions.calendar import month_number, month_start
 from mazorca.functions.numbers import comma_decimal, comma_decimal_or_zero, is_valid_measure, measure_class
-from mazorca.operators.feed import current_rows, monthly_country_totals, parse_feed, with_period_month
+from mazorca.operators.feed import arrivals, current_rows, monthly_country_totals, parse_feed, with_period_month
 from mazorca.plans.common import source
 
 D = "double"
@@ -335,13 +335,9 @@ def export_totals_as_known_of(feed: DataFrame) -> DataFrame:
     that id. It contributes +figures at its start and -figures at its end; a running sum
     over arrival times per period gives the totals, and the periods are then listed at
     every arrival time from their first appearance (the result has one row per pair)."""
-    parsed = parse_feed(feed)
-    per_arrival = parsed.groupBy("id_exportacion", "recibido").agg(
-        F.max(F.struct("fob_v", "peso_v", "pais", "id_periodo", "archivo", "id_pais", "peso", "fob")).alias("_w"))
     nxt = Window.partitionBy("id_exportacion").orderBy("recibido")
-    v = per_arrival.select("id_exportacion", "recibido", F.col("_w.id_periodo").alias("id_periodo"),
-                           F.col("_w.fob_v").alias("fob_v"), F.col("_w.peso_v").alias("peso_v"),
-                           F.lead("recibido").over(nxt).alias("_until"))
+    v = arrivals(feed).select("id_exportacion", "recibido", "id_periodo", "fob_v", "peso_v",
+                              F.lead("recibido").over(nxt).alias("_until"))
     starts = v.select(F.col("recibido").alias("t"), "id_periodo", F.col("fob_v").alias("dfob"),
                       F.col("peso_v").alias("dpeso"), F.lit(1).alias("dn"))
     ends = v.filter(F.col("_until").isNotNull()).select(
@@ -373,11 +369,7 @@ def export_revision_impact_of(feed: DataFrame) -> DataFrame:
     version before it; that re-delivery is counted for the file of the winning row.
     ``corregidas`` are re-deliveries whose FOB, weight, country or period differ from the
     replaced version. The ordering window is per id and runs over one row per arrival."""
-    parsed = parse_feed(feed)
-    per_arrival = parsed.groupBy("id_exportacion", "recibido").agg(
-        F.max(F.struct("fob_v", "peso_v", "pais", "id_periodo", "archivo", "id_pais", "peso", "fob")).alias("_w"))
-    v = per_arrival.select("id_exportacion", "recibido", "_w.fob_v", "_w.peso_v", "_w.pais", "_w.id_periodo",
-                           "_w.archivo")
+    v = arrivals(feed).select("id_exportacion", "recibido", "fob_v", "peso_v", "pais", "id_periodo", "archivo")
     prev = Window.partitionBy("id_exportacion").orderBy("recibido")
     cols = ["fob_v", "peso_v", "pais", "id_periodo"]
     v = v.select("*", *[F.lag(c).over(prev).alias(f"_prev_{c}") for c in cols],

@@ -81,3 +81,14 @@ def test_revision_impact_small_case(spark):
         "b.csv": (2, 1, 0, 0, 13.0, 15.0, 2.0),
         "c.csv": (1, 1, 1, 1, 4.0, 4.0, 0.0),
     }
+
+
+def test_rows_are_dealt_out_before_they_are_sorted(spark):
+    feed = spark.range(0, 4000, 1, 4).selectExpr(
+        "id % 1000 id_exportacion", "1L id_pais", "1L id_periodo", "'1' peso", "string(id div 1000) fob", "string(id div 2000) archivo",
+        "timestamp_ntz'2024-01-01' + make_interval(0, 0, 0, int(id div 2000)) recibido")
+    out = exports.export_revision_impact_of(feed)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange") > plan.rindex("Aggregate")  # the last lines come first
+    # of the rows of one arrival the larger FOB counts, also if different tasks read them
+    assert _got(out) == {"1": (1000, 1000, 0, 0, 1000.0, 3000.0, 2000.0)}
