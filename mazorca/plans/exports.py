@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from mazorca.functions.calendar import month_number, month_start
 from mazorca.functions.numbers import comma_decimal, comma_decimal_or_zero, is_valid_measure, measure_class
-from mazorca.operators.feed import arrivals, current_rows, monthly_country_totals, parse_feed, with_period_month
+from mazorca.operators.feed import (arrivals, current_rows, monthly_country_totals, parse_feed, spread, together,
+                                    with_period_month)
 from mazorca.plans.common import source
 
 D = "double"
@@ -310,7 +311,8 @@ def export_measure_parse_audit_of(feed: DataFrame) -> DataFrame:
 
 def duplicate_export_rows_of(feed: DataFrame) -> DataFrame:
     cols = ["id_exportacion", "id_pais", "id_periodo", "peso", "fob", "archivo", "recibido"]
-    g = feed.groupBy(*cols).agg(F.count(F.lit(1)).alias("copias"))
+    read = spread(feed).groupBy(*cols, "_leida").agg(F.count(F.lit(1)).alias("copias"))
+    g = together(read).groupBy(*cols).agg(F.sum("copias").alias("copias"))
     return g.filter(F.col("copias") >= 2).select(*cols, F.col("copias").cast("long"))
 
 
