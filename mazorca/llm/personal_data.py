@@ -41,7 +41,6 @@ ASSIGNED = rf"{_GIVEN}(?:[\"'][^\s\"']{{4,}}+|[^\s\"'<>,;&|]{{3,}}[^\s\"'<>,;&|.
 WORDS = r"^\p{L}\p{Ll}*+(?:[-'/.]\p{L}\p{Ll}*+)*+\P{L}?$"  # one or more words without a space
 CONTACT_WORDS = r"(?i)(?:phone|tel|mobile|fax|mail|card|iban|account|passport|ssn)\W{0,4}$"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-EXAMPLES = 20_000  # candidates that the trees are fitted on, at most
 PRECISION = 0.98
 TREES, DEPTH = 6, 3
 _CHUNK = 64
@@ -160,39 +159,29 @@ class CandidateModel:
         return F.element_at(F.transform(F.array(features), margin), 1) >= self.least
 
 
-def fit(docs: DataFrame, text_col: str = "text", examples: int = EXAMPLES, precision: float = PRECISION) -> CandidateModel:
-    """Fit the trees on at most ``examples`` different candidates of ``docs``, up to half of them
-    confirmed and half not, each half picked by a hash. The precision holds for all candidates:
-    each example counts for as many as its half stands for. Without enough examples of both
-    kinds, or if no threshold reaches the precision, the trees add nothing."""
+def fit(docs: DataFrame, text_col: str = "text", precision: float = PRECISION) -> CandidateModel:
+    """Fit the trees on all different candidates of ``docs`` but a quarter, picked by a hash, which
+    sets the threshold. Without enough examples of both kinds, or if no threshold reaches the
+    precision, the trees add nothing."""
     text = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     found = _with_candidates(text, "text", "found").select(
         F.inline_outer("found")).filter("match IS NOT NULL")
-    # the label is an aggregate, so both halves read the same shuffled candidates
     known = found.groupBy("match", "before").agg(
-        F.max(_confirmed(F.col("match"), F.col("before")).cast("double")).alias("label")).withColumn(
-        "mix", F.xxhash64("match", "before"))
-    half = examples // 2
-    picked = [known.filter(F.col("label") == y).orderBy("mix").limit(half) for y in (1.0, 0.0)]
-    rows = picked[0].unionByName(picked[1]).select(
-        "label", "mix", (F.pmod(F.col("mix"), F.lit(4)) == 0).alias("test"),
-        array_to_vector(F.array(*_features(F.col("match"), F.col("before")))).alias("features"))
-    rows = cut_lineage(rows.coalesce(1))
-    counts, stands_for = {}, {}
-    for y, n, tests, last in rows.groupBy("label").agg(F.count("*"), F.count_if("test"), F.max("mix")).collect():
-        counts[y] = min(tests, n - tests)
-        # hashes are spread evenly, so the last one tells which share of its kind was picked
-        stands_for[y] = 2.0 ** 64 / (last + 2.0 ** 63 + 1) if n == half else 1.0
+        F.max(_confirmed(F.col("match"), F.col("before")).cast("double")).alias("label"))
+    rows = cut_lineage(known.select(
+        "label", (F.pmod(F.xxhash64("match", "before"), F.lit(4)) == 0).alias("test"),
+        array_to_vector(F.array(*_features(F.col("match"), F.col("before")))).alias("features")))
+    counts = {y: min(tests, n - tests) for y, n, tests in rows.groupBy("label").agg(F.count("*"), F.count_if("test")).collect()}
     if min(counts.get(y, 0) for y in (0.0, 1.0)) < 5:
         return CandidateModel(None)
     trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=7).fit(rows.filter("NOT test"))
     scored = trees.transform(rows.filter("test")).select(vector_to_array("rawPrediction")[1].alias("margin"), "label")
+    # few rows: there are no more margins than combinations of leaves
+    margins = scored.groupBy("margin").agg(F.sum("label").alias("right"), F.count("*").alias("seen")).collect()
     best, right, seen = None, 0.0, 0
-    ranked = sorted(scored.collect(), reverse=True)
-    for i, r in enumerate(ranked):
-        right, seen = right + r.label * stands_for[1.0], seen + stands_for[r.label]
-        last = i + 1 == len(ranked) or ranked[i + 1].margin < r.margin
-        if last and right / seen >= precision:
+    for r in sorted(margins, reverse=True):
+        right, seen = right + r.right, seen + r.seen
+        if right / seen >= precision:
             best = r.margin
     # rawPrediction is twice the weighted sum of the trees
     return CandidateModel(trees, best / 2 - 1e-9) if best is not None else CandidateModel(None)

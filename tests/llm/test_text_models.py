@@ -131,7 +131,7 @@ def test_secrets_are_found_whatever_else_the_table_holds(spark):
     few = docs(spark, secrets + ["the secret: everything", "5 4111111111111111"])
     many = docs(spark, secrets + [" ".join(f"nr{i}x{j}" for j in range(200)) for i in range(200)])
     for table in (few, many):
-        clean = [r.text for r in personal_data.redacted(table, personal_data.fit(table, examples=400)).orderBy("doc_id").collect()]
+        clean = [r.text for r in personal_data.redacted(table, personal_data.fit(table)).orderBy("doc_id").collect()]
         assert clean[:3] == ["token = <other>", 'password: "<other>"', "pwd=<email>"]  # the first span names both
     assert [r.text for r in personal_data.redacted(few, personal_data.fit(few)).orderBy("doc_id").collect()][3:] == [
         "the secret: everything", "5 <other>"]
@@ -142,12 +142,31 @@ def test_rare_confirmed_candidates_still_teach_the_trees(spark):
     r = random.Random(3)
     code = lambda: "".join(r.choice("0123456789abcdef") for _ in range(40))
     texts = [f"token = {code()}" for _ in range(60)] + [" ".join(f"nr{i}x{j}" for j in range(200)) for i in range(200)]
-    model = personal_data.fit(docs(spark, texts), examples=400)
+    model = personal_data.fit(docs(spark, texts))
     assert model.trees is not None
     found = personal_data.personal_data(docs(spark, [f"k = {code()}", "nr7x7 nr12x150"]), model).orderBy("doc_id").collect()
     assert [[(s.start, s.end) for s in x.spans] for x in found] == [[(4, 44)], []]
 
 
+def test_the_trees_learn_from_every_candidate(spark, monkeypatch):
+    # the tokens are made up for this test
+    seen = []
+
+    class Counting(personal_data.GBTClassifier):
+        def fit(self, rows):
+            seen.append(rows.count())
+            return super().fit(rows)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Counting)
+    texts = [" ".join(f"token={i:04x}{j:04x}" for j in range(120)) for i in range(100)]
+    texts += [" ".join(f"nr{i}x{j}" for j in range(120)) for i in range(100)]
+    table = docs(spark, texts)
+    found = personal_data._with_candidates(table, "text", "found").selectExpr("inline(found)")
+    trained = found.select("match", "before").distinct().filter("pmod(xxhash64(match, before), 4) != 0").count()
+    assert personal_data.fit(table).trees is not None
+    assert seen == [trained] and trained > 17000
+
+
 def labelled(spark, bad, good):
     r = random.Random(8)
     texts = [(bad if i % 2 else good)(r) for i in range(400)]
